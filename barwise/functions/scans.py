@@ -192,13 +192,17 @@ def asof_join(
     right_order: Sequence[str] = (),
     prefix: str = "",
     layout: SeriesLayout = DEFAULT_LAYOUT,
+    shared_order: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """Left rows with ``right_cols`` of the latest right row of the same key
     whose time is at or before (``strict``: strictly before) the left time.
 
     Right rows sharing a time are ordered by ``right_order`` (ascending; the
-    last one wins). Left rows with no such right row get nulls. Built as a
-    union scanned with a running ``last``, so a hot key is split by time.
+    last one wins). ``shared_order`` holds ``(left_col, right_col)`` pairs
+    that order left and right rows together after the time (for example a
+    message sequence number), before the strictness rule applies. Left rows
+    with no such right row get nulls. Built as a union scanned with a running
+    ``last``, so a hot key is split by time.
     """
     keys = list(keys)
     r_struct = F.struct(*[F.col(c) for c in right_cols])
@@ -208,9 +212,11 @@ def asof_join(
     tb_types = [right.schema[c].dataType for c in right_order]
     left_rank, right_rank = (0, 1) if strict else (1, 0)
 
+    sh_types = [right.schema[rc].dataType for _lc, rc in shared_order]
     lsel = left.select(
         *_cols(keys),
         F.col(left_time).alias("_t"),
+        *[F.col(lc).cast(t).alias(f"_sh{j}") for j, ((lc, _rc), t) in enumerate(zip(shared_order, sh_types))],
         F.lit(left_rank).alias("_rank"),
         *[F.lit(None).cast(t).alias(f"_tb{j}") for j, t in enumerate(tb_types)],
         l_struct.alias("_l"),
@@ -219,13 +225,19 @@ def asof_join(
     rsel = right.select(
         *_cols(keys),
         F.col(right_time).alias("_t"),
+        *[F.col(rc).alias(f"_sh{j}") for j, (_lc, rc) in enumerate(shared_order)],
         F.lit(right_rank).alias("_rank"),
         *[F.col(c).alias(f"_tb{j}") for j, c in enumerate(right_order)],
         F.lit(None).cast(l_type).alias("_l"),
         r_struct.alias("_r"),
     ).filter(F.col("_t").isNotNull())
     union = lsel.unionByName(rsel)
-    order = [F.col("_t"), F.col("_rank")] + [F.col(f"_tb{j}") for j in range(len(tb_types))]
+    order = (
+        [F.col("_t")]
+        + [F.col(f"_sh{j}") for j in range(len(shared_order))]
+        + [F.col("_rank")]
+        + [F.col(f"_tb{j}") for j in range(len(tb_types))]
+    )
     scanned = running(
         union.filter(F.col("_t").isNotNull()),
         keys,

@@ -40,7 +40,9 @@ def _num(field: str) -> Column:
 
 
 def _int(field: str) -> Column:
-    return F.col(f"p.{field}").try_cast("double").try_cast("int")
+    """An integral number (or numeric text); null for fractions and text."""
+    d = F.col(f"p.{field}").try_cast("double")
+    return F.when(d == F.floor(d), d.try_cast("int"))
 
 
 def _bool(field: str) -> Column:
@@ -96,6 +98,7 @@ def channel(log: DataFrame, name: str, parsed: DataFrame | None = None) -> DataF
         F.col("msg_id").cast("long").alias("msg_id"),
         F.col("symbol"),
         parse_ts(_text("ts")).alias("ts"),
+        _text("ts").alias("ts_text"),
         F.col("received_at"),
     ]
     if name == "market":
