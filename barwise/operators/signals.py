@@ -179,10 +179,12 @@ def rsi_band_rule(rsi: Column, upper: float = 70.0, lower: float = 30.0) -> Colu
 
 
 def attach_model_vote(bars: DataFrame, model_votes: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Adds ``model`` and ``model_ts``: the latest model vote of the symbol
-    with ts at or before the bar (null before the first)."""
-    right = model_votes.select("symbol", F.col("ts").alias("model_ts"), F.col("vote").alias("model"))
-    return asof_join(bars, right, KEYS, "ts", "model_ts", ["model", "model_ts"], layout=layout)
+    """Adds ``model``, ``model_conf`` and ``model_ts``: the latest model vote
+    of the symbol with ts at or before the bar (null before the first)."""
+    right = model_votes.select(
+        "symbol", F.col("ts").alias("model_ts"), F.col("vote").alias("model"), F.col("confidence").alias("model_conf")
+    )
+    return asof_join(bars, right, KEYS, "ts", "model_ts", ["model", "model_ts", "model_conf"], layout=layout)
 
 
 def fold_consensus(order: Sequence[str], veto_expert: str = "guardian", veto_factor: float = VETO_FACTOR) -> Column:
