@@ -128,6 +128,7 @@ def class_votes(scores: DataFrame) -> DataFrame:
         F.format_string("class %d at %.2f%%", cls, top * F.lit(100.0)).alias("meta"),
         cls.alias("class"),
         "model_version",
+        "probs",
     )
 
 
