@@ -109,7 +109,8 @@ def indicator_matrix(
     change adx_diff; atr = E_14(true range), atr_rel = atr / close;
     relative_volume = tick_volume over its 20-row mean (null for the first
     19 rows or a zero mean). ``keep`` lists extra bar columns to carry and
-    ``columns`` limits the work to the indicators asked for.
+    ``columns`` limits the work to the indicators asked for (it may also ask
+    for ``close_change``, the one-row change of close, 0 on the first row).
     """
     want = set(INDICATOR_MATRIX_COLUMNS if columns is None else columns)
     need_adx = bool(want & {"adx", "adx_diff"})
@@ -182,6 +183,9 @@ def indicator_matrix(
     if last_layer:
         out = out.select("*", *last_layer)
     shown = [c for c in INDICATOR_MATRIX_COLUMNS if c in want]
+    if "close_change" in want:
+        out = out.withColumn("close_change", F.col("_d"))
+        shown.append("close_change")
     return own_rows(out).select("symbol", "ts", *shown, "tr", "close", *keep)
 
 

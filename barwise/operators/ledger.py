@@ -165,25 +165,21 @@ class LedgerResult:
         self.status = status
 
 
-def live_ledger(bars: DataFrame, rules: LiveRules = LiveRules(), out_dir: str | None = None) -> LedgerResult:
-    """Runs the live ledger over bars ``(symbol, ts, close, consensus, action,
-    regime_id)`` where ``consensus`` is the rounded consensus and ``action``
-    is BUY, SELL or null.
-
-    The per-day simulations are written to a table under ``out_dir`` (by
-    default a fresh folder under the session's checkpoint directory), which
-    cuts the lineage and survives the loss of executors.
-    """
-    spark = bars.sparkSession
-    out_dir = out_dir or work_dir(spark, "live_ledger")
+def live_ledger_days(bars: DataFrame, rules: LiveRules = LiveRules()) -> DataFrame:
+    """Simulates every ``(symbol, day)`` of bars ``(symbol, ts, close,
+    consensus, action, regime_id)`` for both start cases (no carried basket,
+    carried basket), one grouped pandas step per symbol-day."""
     src = bars.select(
         "symbol", "ts", F.col("close").cast("double"), F.col("consensus").cast("double"),
         "action", F.col("regime_id").cast("int"), F.to_date("ts").alias("day"),
     )
-    phase1 = src.groupBy("symbol", "day").applyInPandas(_live_day_groups(rules), _PHASE1_SCHEMA)
-    p1_path = os.path.join(out_dir, "days")
-    phase1.write.mode("overwrite").parquet(p1_path)
-    days = spark.read.parquet(p1_path)
+    return src.groupBy("symbol", "day").applyInPandas(_live_day_groups(rules), _PHASE1_SCHEMA)
+
+
+def assemble_live(days: DataFrame, out_dir: str) -> LedgerResult:
+    """Chains simulated days per symbol (choosing each day's start case and
+    writing day-end closes) and assembles events, closes and status."""
+    spark = days.sparkSession
     summaries = days.filter(F.col("kind") == "summary")
     chain = summaries.groupBy("symbol").applyInPandas(_chain_days, _CHAIN_SCHEMA)
     chain_path = os.path.join(out_dir, "chain")
@@ -214,6 +210,22 @@ def live_ledger(bars: DataFrame, rules: LiveRules = LiveRules(), out_dir: str |
     return LedgerResult(events.select(*LEDGER_COLUMNS), closes, status)
 
 
+def live_ledger(bars: DataFrame, rules: LiveRules = LiveRules(), out_dir: str | None = None) -> LedgerResult:
+    """Runs the live ledger over bars ``(symbol, ts, close, consensus, action,
+    regime_id)`` where ``consensus`` is the rounded consensus and ``action``
+    is BUY, SELL or null.
+
+    The per-day simulations are written to a table under ``out_dir`` (by
+    default a fresh folder under the session's checkpoint directory), which
+    cuts the lineage and survives the loss of executors.
+    """
+    spark = bars.sparkSession
+    out_dir = out_dir or work_dir(spark, "live_ledger")
+    p1_path = os.path.join(out_dir, "days")
+    live_ledger_days(bars, rules).write.mode("overwrite").parquet(p1_path)
+    return assemble_live(spark.read.parquet(p1_path), out_dir)
+
+
 # --- model-view ledger -------------------------------------------------------
 
 _VIEW_SCHEMA = (

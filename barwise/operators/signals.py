@@ -241,3 +241,43 @@ def entry_signals(cons: DataFrame, threshold: float = ENTRY_THRESHOLD) -> DataFr
 
 def action_of(raw: Column, threshold: float = ENTRY_THRESHOLD) -> Column:
     return F.when(F.abs(raw) >= F.lit(threshold), F.when(raw > 0, F.lit("BUY")).otherwise(F.lit("SELL")))
+
+
+def live_signals(
+    bars: DataFrame,
+    model_votes: DataFrame,
+    weights: DataFrame,
+    noise_limit_value: float = DEFAULT_NOISE_LIMIT,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """Signals of the live feed per completed bar.
+
+    The live feed has no regime probabilities, so the regime is always 0:
+    stable when ``atr_rel`` is below the regime-0 limit; momentum from adx,
+    rsi and the close change; the model's latest vote at or before the bar;
+    consensus with the regime-0 weights in force; BUY/SELL at 0.75.
+    """
+    from barwise.operators.indicators import indicator_matrix
+
+    ind = indicator_matrix(bars, columns=["rsi", "adx", "atr_rel", "close_change"], layout=layout)
+    stable = F.coalesce(F.col("atr_rel") < F.lit(noise_limit_value), F.lit(False))
+    strong = F.col("adx") > F.lit(ADX_MIN)
+    up = strong & (F.col("close_change") > 0) & (F.col("rsi") > F.lit(RSI_MID))
+    down = strong & (F.col("close_change") < 0) & (F.col("rsi") < F.lit(RSI_MID))
+    base = ind.select(
+        "symbol", "ts", "close", "rsi", "adx", "atr_rel",
+        stable.alias("is_stable"),
+        F.when(F.coalesce(up, F.lit(False)), F.lit(1)).when(F.coalesce(down, F.lit(False)), F.lit(-1))
+        .otherwise(F.lit(0)).alias("momentum"),
+        F.when(stable, F.lit(1)).otherwise(F.lit(0)).alias("guardian"),
+        F.lit(0).alias("regime_id"),
+    )
+    with_model = attach_model_vote(base, model_votes, layout)
+    weighted = attach_weights(with_model, weights, list(DEFAULT_ORDER))
+    raw = fold_consensus(DEFAULT_ORDER)
+    return weighted.select(
+        "symbol", "ts", "close", "rsi", "adx", "atr_rel", "is_stable",
+        F.col("momentum").cast("int"), F.col("guardian").cast("int"), F.col("model").cast("int"),
+        raw.alias("consensus_raw"), round_half_up(raw, 2).alias("consensus"),
+        action_of(raw).alias("action"), "regime_id",
+    )
