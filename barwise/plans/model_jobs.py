@@ -53,7 +53,15 @@ def signal_model_training(spark: SparkSession, data_dir: str, out_dir: str | Non
     data_path = os.path.join(root, "samples")
     split.write.mode("overwrite").parquet(data_path)
     split = spark.read.parquet(data_path)
-    model = mdl.fit_classifier(split.filter(F.col("split") == "train"))
+    train = split.filter(F.col("split") == "train")
+    if train.limit(1).count() == 0:
+        # Too little history for a single window: report empty splits.
+        empty = spark.createDataFrame(
+            [(s, 0, None, None, None) for s in ("train", "validation")],
+            "split string, n bigint, majority_rate double, accuracy double, cross_entropy double",
+        )
+        return empty
+    model = mdl.fit_classifier(train)
     model.write().overwrite().save(os.path.join(root, "model"))
     meta = {"preset": preset.name, "features": list(preset.columns), "length": preset.length,
             "horizon": preset.horizon, "classes": ["flat", "up", "down"]}
