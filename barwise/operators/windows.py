@@ -135,8 +135,9 @@ def with_zscore(df: DataFrame, x_col: str, out_col: str, n_cols: int) -> DataFra
     """Adds ``out_col``: each feature column of the window array ``x_col``
     standardised with its mean and population standard deviation (+1e-8).
 
-    Means and deviations are materialised as columns first, so each is
-    computed once per window rather than once per element.
+    Means and deviations are computed once per window into one statistics
+    column that the element-wise step reads twice, which keeps the optimiser
+    from inlining them into the per-element lambda.
     """
     x = F.col(x_col)
     n = F.size(x).cast("double")
@@ -150,17 +151,20 @@ def with_zscore(df: DataFrame, x_col: str, out_col: str, n_cols: int) -> DataFra
     def column_ss(j: int) -> Column:
         return F.aggregate(x, F.lit(0.0), lambda acc, r: acc + (r[j] - means[j]) * (r[j] - means[j]))
 
-    with_stds = with_means.withColumn("_zstds", F.array(*[F.sqrt(column_ss(j) / n) for j in range(n_cols)]))
-    stds = F.col("_zstds")
+    stds = F.array(*[F.sqrt(column_ss(j) / n) for j in range(n_cols)])
+    with_stats = with_means.withColumn("_zstats", F.concat(means, stds))
+    stats = F.col("_zstats")
+    mean_part = F.slice(stats, 1, n_cols)
+    std_part = F.slice(stats, n_cols + 1, n_cols)
     z = F.transform(
         x,
         lambda r: F.zip_with(
-            F.zip_with(r, means, lambda v, m: v - m),
-            stds,
+            F.zip_with(r, mean_part, lambda v, m: v - m),
+            std_part,
             lambda d, s: d / (s + F.lit(ZSCORE_EPS)),
         ),
     )
-    return with_stds.withColumn(out_col, z).drop("_zmeans", "_zstds")
+    return with_stats.withColumn(out_col, z).drop("_zmeans", "_zstats")
 
 
 def anchor(x: Column, n_scaled: int | None = None) -> Column:
