@@ -68,8 +68,9 @@ def signal_model_training(spark: SparkSession, data_dir: str, out_dir: str | Non
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
         os.path.join(root, "model_meta")
     )
-    metrics = mdl.class_metrics(mdl.predict_probs(model, split), ["split"]).select(
-        "split", F.col("n").cast("long"), "majority_rate", "accuracy", "cross_entropy"
+    names = spark.createDataFrame([("train",), ("validation",)], "split string")
+    metrics = names.join(mdl.class_metrics(mdl.predict_probs(model, split), ["split"]), "split", "left").select(
+        "split", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "majority_rate", "accuracy", "cross_entropy"
     )
     metrics.write.mode("overwrite").parquet(os.path.join(root, "metrics"))
     return spark.read.parquet(os.path.join(root, "metrics"))

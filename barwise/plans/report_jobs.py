@@ -12,14 +12,13 @@ from barwise.operators.signals import bar_signals
 from barwise.operators.windows import label_atr
 from barwise.plans import inputs
 from barwise.session import read_table
-from barwise.sources.bars import first_seen_bars, ohlc_from_ticks
+from barwise.sources.bars import first_seen_bars, ohlc_multi
 from barwise.sources.messages import encode
 
 
 def ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One- and fifteen-minute bid bars from recorded ticks."""
-    ticks = read_table(spark, data_dir, "ticks")
-    return ohlc_from_ticks(ticks, 1).unionByName(ohlc_from_ticks(ticks, 15))
+    return ohlc_multi(read_table(spark, data_dir, "ticks"), [1, 15])
 
 
 def first_per_bar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,21 +91,45 @@ def first_seen_bars(polls: DataFrame) -> DataFrame:
     )
 
 
+def _bucket(seconds: int):
+    return F.timestamp_seconds(
+        F.floor(F.unix_micros(F.col("ts")) / F.lit(seconds * 1_000_000.0)) * F.lit(seconds)
+    )
+
+
 def ohlc_from_ticks(ticks: DataFrame, interval_minutes: int) -> DataFrame:
     """Bid bars per symbol and interval-aligned UTC bucket.
 
     Exact repeated ticks count once. open is the bid of the earliest tick
     (smallest bid among ties), close the bid of the latest (largest among
     ties); high/low are max/min bid; tick_volume counts distinct ticks and
-    volume sums their volume. Deduplication and bucketing are two
-    aggregations with map-side combine, keyed by the tick and the bucket.
+    volume sums their volume.
+    """
+    return ohlc_multi(ticks, [interval_minutes])
+
+
+def ohlc_multi(ticks: DataFrame, intervals_minutes: list[int]) -> DataFrame:
+    """Bars for several interval lengths from one shuffle of the ticks.
+
+    Ticks are hash-partitioned once by symbol and the coarsest bucket; the
+    exact-repeat removal and every interval's aggregation then run inside
+    those partitions, since each finer bucket lies within one coarse bucket
+    when the intervals divide each other.
     """
-    distinct = ticks.dropDuplicates()
-    seconds = interval_minutes * 60
-    bucket = F.timestamp_seconds(F.floor(F.unix_micros(F.col("ts")) / F.lit(seconds * 1_000_000.0)) * F.lit(seconds))
+    coarsest = max(intervals_minutes)
+    if any(coarsest % m for m in intervals_minutes):
+        raise ValueError("interval lengths must divide the longest one")
+    cols = [c for c in ticks.columns]
+    base = ticks.withColumn("_coarse", _bucket(coarsest * 60)).repartition("symbol", "_coarse")
+    distinct = base.dropDuplicates(cols + ["_coarse"])
+    per_interval = distinct.withColumn(
+        "_iv",
+        F.explode(F.array(*[
+            F.struct(F.lit(m).cast("int").alias("m"), _bucket(m * 60).alias("b")) for m in intervals_minutes
+        ])),
+    )
     return (
-        distinct.withColumn("bucket", bucket)
-        .groupBy("symbol", "bucket")
+        per_interval.groupBy("symbol", "_coarse", F.col("_iv.m").alias("interval_minutes"), F.col("_iv.b").alias("bucket"))
         .agg(
             F.min(F.struct(F.col("ts"), F.col("bid"))).alias("first"),
             F.max(F.struct(F.col("ts"), F.col("bid"))).alias("last"),
@@ -116,7 +140,7 @@ def ohlc_from_ticks(ticks: DataFrame, interval_minutes: int) -> DataFrame:
         )
         .select(
             "symbol",
-            F.lit(interval_minutes).cast("int").alias("interval_minutes"),
+            "interval_minutes",
             F.col("bucket").alias("ts"),
             F.col("first.bid").alias("open"),
             F.col("high"),
