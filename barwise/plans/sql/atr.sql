@@ -2,7 +2,7 @@ WITH bars AS (
   SELECT symbol, make_timestamp(time * 1000000) AS ts, open, high, low, close, tick_volume
   FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, time
-                                 ORDER BY polled_at DESC, tick_volume DESC, close DESC) AS rn
+                                 ORDER BY polled_at DESC, tick_volume DESC, close DESC, open DESC, high DESC, low DESC, spread DESC, real_volume DESC NULLS LAST) AS rn
     FROM bar_polls
   ) WHERE rn = 1
 ), moves AS (
