@@ -61,3 +61,34 @@ def load_history(raw: DataFrame, columns: Sequence[str] | None = None) -> tuple[
 def history(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The clean history only (see :func:`load_history`)."""
     return load_history(raw, columns)[0]
+
+
+def history_csv_schema():
+    """The historical file's columns: symbol, text time and doubles."""
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    return StructType(
+        [StructField("symbol", StringType()), StructField("ts_text", StringType())]
+        + [StructField(c, DoubleType()) for c in VALUE_COLUMNS]
+    )
+
+
+def read_history_csv_file(spark, path: str, columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Reads a headed CSV of the historical dataset with a fixed schema (no
+    inference) and returns the clean history and its quarantine, as
+    :func:`load_history`. Columns are matched by header name."""
+    raw = (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
+        .option("nanValue", "NaN")
+        .schema(history_csv_schema())
+        .csv(path)
+    )
+    return load_history(raw, columns)
+
+
+def write_history_csv(history_rows: DataFrame, path: str) -> None:
+    """Writes raw history rows as headed CSV, one folder of part files."""
+    history_rows.select([f.name for f in history_csv_schema().fields]).write.mode("overwrite").option(
+        "header", True
+    ).csv(path)
