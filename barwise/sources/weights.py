@@ -62,25 +62,44 @@ def _checked_broadcast(df: DataFrame, limit: int, what: str) -> DataFrame:
     return F.broadcast(df)
 
 
+MAX_VERSION_DAYS = 5_000_000
+
+
 def attach_version(df: DataFrame, weights: DataFrame, time_col: str = "ts") -> DataFrame:
     """Adds ``version_id``: the weight version in force at ``time_col`` (the
     latest valid version written at or before it), null when none.
 
-    Versions are a small, bounded table (checked), so this is a broadcast
-    range lookup: no shuffle of ``df``.
+    Each version interval is expanded to the UTC days it covers (a small
+    table: days spanned plus versions, size-checked and broadcast). Rows join
+    it on their day, clamped to the covered range, and keep the interval that
+    contains their time, so each row meets only the versions of its day.
     """
-    intervals = _checked_broadcast(
-        version_intervals(weights).select(
-            F.col("version_id").alias("_wv_version"),
-            F.col("valid_from").alias("_wv_from"),
-            F.col("valid_to").alias("_wv_to"),
-        ),
-        MAX_WEIGHT_VERSIONS,
-        "weight versions",
+    intervals = version_intervals(weights)
+    bounds = intervals.agg(F.min(F.to_date("valid_from")), F.max(F.to_date("valid_from"))).first()
+    if bounds[0] is None:
+        return df.withColumn("version_id", F.lit(None).cast("long"))
+    first_day, last_day = bounds
+    days = intervals.select(
+        F.col("version_id").alias("_wv_version"),
+        F.col("valid_from").alias("_wv_from"),
+        F.col("valid_to").alias("_wv_to"),
+        F.explode(
+            F.sequence(
+                F.to_date("valid_from"),
+                F.greatest(F.to_date("valid_from"), F.least(F.coalesce(F.to_date("valid_to"), F.lit(last_day)), F.lit(last_day))),
+            )
+        ).alias("_wv_day"),
     )
+    days = _checked_broadcast(days, MAX_VERSION_DAYS, "weight version days")
     t = F.col(time_col)
-    cond = (t >= F.col("_wv_from")) & (F.col("_wv_to").isNull() | (t < F.col("_wv_to")))
-    return df.join(intervals, cond, "left").select(
+    day = F.least(F.greatest(F.to_date(t), F.lit(first_day)), F.lit(last_day))
+    keyed = df.withColumn("_row_day", day)
+    cond = (
+        (F.col("_row_day") == F.col("_wv_day"))
+        & (t >= F.col("_wv_from"))
+        & (F.col("_wv_to").isNull() | (t < F.col("_wv_to")))
+    )
+    return keyed.join(days, cond, "left").select(
         *[F.col(f"`{c}`") for c in df.columns], F.col("_wv_version").alias("version_id")
     )
 

@@ -70,3 +70,19 @@ def test_close_report(spark):
     assert (got[1].positions, got[1].closed, got[1].status, got[1].pnl) == (2, 2, "closed", 5.0)
     assert (got[2].positions, got[2].closed, got[2].status, got[2].pnl) == (1, 0, "error_close", None)
     assert (got[3].positions, got[3].status, got[3].pnl) == (0, "closed", 0.0)
+
+
+def test_version_in_force(spark):
+    from barwise.sources.weights import attach_version
+
+    files = spark.createDataFrame(
+        [(1, dt.datetime(2026, 1, 1, 10), '{"0": {"momentum": 1}}'), (2, dt.datetime(2026, 1, 3, 12), "{}"),
+         (3, dt.datetime(2026, 1, 4, 6), '{"0": {"momentum": 2}}')],
+        "version_id long, written_at timestamp, body string",
+    )
+    w = parse_weight_files(files)
+    times = [dt.datetime(2025, 12, 31), dt.datetime(2026, 1, 1, 10), dt.datetime(2026, 1, 3, 13),
+             dt.datetime(2026, 1, 4, 5, 59), dt.datetime(2026, 1, 4, 6), dt.datetime(2026, 3, 1)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, ts timestamp")
+    got = [r.version_id for r in attach_version(df, w).orderBy("i").collect()]
+    assert got == [None, 1, 1, 1, 3, 3]
