@@ -12,8 +12,8 @@ from barwise.sources.weights import parse_weight_files
 
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completed one-minute bars of the broker polls."""
-    return completed_bars(read_table(spark, data_dir, "bar_polls"))
+    """Completed one-minute bars of the broker polls (prices and tick volume)."""
+    return completed_bars(read_table(spark, data_dir, "bar_polls"), columns=("open", "high", "low"))
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, functions as F
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "tick_volume"]
 
 
-def completed_bars(polls: DataFrame, strict_validity: bool = False) -> DataFrame:
+def completed_bars(polls: DataFrame, strict_validity: bool = False,
+                   columns: tuple[str, ...] = ("open", "high", "low", "spread", "real_volume")) -> DataFrame:
     """One completed bar per ``(symbol, time)`` of the broker's polls.
 
     The completed bar is the poll received last; ties go to the largest
-    ``tick_volume``, then the largest close. ``ts`` is the bar open as a UTC
-    timestamp. With ``strict_validity`` invalid polls (a price not positive,
-    ``low`` above the body or ``high`` below it) take no part.
+    ``tick_volume``, then the largest close (then the other kept columns).
+    ``ts`` is the bar open as a UTC timestamp. ``columns`` lists the bar
+    columns to keep beyond close and tick_volume, so a job that needs only
+    prices reads only those from storage. With ``strict_validity`` invalid
+    polls (a price not positive, ``low`` above the body or ``high`` below
+    it) take no part.
 
     One aggregation keyed by ``(symbol, time)``; forming snapshots and exact
     repeats collapse map-side before the shuffle.
@@ -21,28 +25,18 @@ def completed_bars(polls: DataFrame, strict_validity: bool = False) -> DataFrame
     src = polls
     if strict_validity:
         src = src.filter(valid_bar_condition())
+    extra = [c for c in columns if c not in ("close", "tick_volume")]
     best = F.max(
-        F.struct(
-            F.col("polled_at"),
-            F.col("tick_volume"),
-            F.col("close"),
-            F.col("open"),
-            F.col("high"),
-            F.col("low"),
-            F.col("spread"),
-            F.col("real_volume"),
-        )
+        F.struct(F.col("polled_at"), F.col("tick_volume"), F.col("close"), *[F.col(c) for c in extra])
     ).alias("b")
+    types = {"open": "double", "high": "double", "low": "double", "spread": "int", "real_volume": "long"}
     return src.groupBy("symbol", "time").agg(best).select(
         "symbol",
         F.timestamp_seconds(F.col("time")).alias("ts"),
-        F.col("b.open").cast("double").alias("open"),
-        F.col("b.high").cast("double").alias("high"),
-        F.col("b.low").cast("double").alias("low"),
+        *[F.col(f"b.{c}").cast(types.get(c, "double")).alias(c) for c in extra if c in ("open", "high", "low")],
         F.col("b.close").cast("double").alias("close"),
         F.col("b.tick_volume").cast("long").alias("tick_volume"),
-        F.col("b.spread").cast("int").alias("spread"),
-        F.col("b.real_volume").cast("long").alias("real_volume"),
+        *[F.col(f"b.{c}").cast(types[c]).alias(c) for c in extra if c in ("spread", "real_volume")],
         F.col("b.polled_at").alias("polled_at"),
     )
 
