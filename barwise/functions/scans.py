@@ -80,7 +80,7 @@ def running(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    local = base
+    local_cols = []
     summary_aggs = []
     carry_cols = []
     w_carry = (
@@ -91,19 +91,19 @@ def running(
     for i, (_name, kind, _col) in enumerate(aggs):
         x = F.col(f"_in{i}")
         if kind == "sum":
-            local = local.withColumn(f"_loc{i}", F.sum(x).over(w_local))
+            local_cols.append((F.sum(x).over(w_local)).alias(f"_loc{i}"))
             summary_aggs.append(F.sum(x).alias(f"_tot{i}"))
             carry_cols.append(F.sum(f"_tot{i}").over(w_carry).alias(f"_car{i}"))
         elif kind == "max":
-            local = local.withColumn(f"_loc{i}", F.max(x).over(w_local))
+            local_cols.append((F.max(x).over(w_local)).alias(f"_loc{i}"))
             summary_aggs.append(F.max(x).alias(f"_tot{i}"))
             carry_cols.append(F.max(f"_tot{i}").over(w_carry).alias(f"_car{i}"))
         elif kind == "min":
-            local = local.withColumn(f"_loc{i}", F.min(x).over(w_local))
+            local_cols.append((F.min(x).over(w_local)).alias(f"_loc{i}"))
             summary_aggs.append(F.min(x).alias(f"_tot{i}"))
             carry_cols.append(F.min(f"_tot{i}").over(w_carry).alias(f"_car{i}"))
         elif kind == "last":
-            local = local.withColumn(f"_loc{i}", F.last(x, ignorenulls=True).over(w_local))
+            local_cols.append((F.last(x, ignorenulls=True).over(w_local)).alias(f"_loc{i}"))
             summary_aggs.append(
                 F.max_by(x, F.when(x.isNotNull(), order_struct)).alias(f"_tot{i}")
             )
@@ -113,6 +113,7 @@ def running(
         else:
             raise ValueError(f"unknown running aggregate kind: {kind}")
 
+    local = base.select("*", *local_cols)
     summary = base.groupBy(*_cols(keys), F.col(_CHUNK)).agg(*summary_aggs)
     carry = summary.select(*_cols(keys), F.col(_CHUNK), *carry_cols)
     joined = local.join(carry, on=[*keys, _CHUNK], how="left")
