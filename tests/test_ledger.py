@@ -188,3 +188,56 @@ def test_backtest_matches_sequential_loop(spark):
         total, dd = _brute_research(closes, cons, days, params, j)
         assert got.loc[pid, "total_pnl"] == pytest.approx(total, abs=1e-6)
         assert got.loc[pid, "max_drawdown"] == pytest.approx(dd, abs=1e-6)
+
+
+def _brute_view(rows):
+    """An independent reading of the model-view ledger rules."""
+    out, entries = [], []
+    for ts, price, action, vote, conf in rows:
+        if entries:
+            f = sum(s * (price - e) for s, e in entries)
+            side = entries[0][0]
+            reason = None
+            if f > 0:
+                if vote != 0 and vote == -side:
+                    reason = "reversal"
+                elif vote == 0 or conf < 0.40:
+                    reason = "lost_interest"
+            elif conf < 0.30:
+                reason = "no_recovery"
+            if reason:
+                out.append((ts, "close", side, price, f, reason))
+                entries = []
+        if action:
+            s = 1 if action == "BUY" else -1
+            entries.append((s, price))
+            out.append((ts, "entry", s, price, None, None))
+    return out
+
+
+def test_view_ledger_matches_sequential_loop_across_days(spark):
+    rng = np.random.default_rng(21)
+    rows = []
+    t = dt.datetime(2026, 3, 2, 0, 0)
+    price = 500.0
+    for i in range(1500):
+        t += dt.timedelta(minutes=int(rng.integers(5, 40)))
+        price = max(1.0, price + rng.normal(0, 5))
+        action = rng.choice(["BUY", "SELL", None, None, None, None])
+        vote = int(rng.choice([-1, 0, 1, 1, -1]))
+        conf = float(rng.choice([0.2, 0.35, 0.5, 0.9]))
+        if i % 97 < 60:
+            conf = max(conf, 0.5)  # long confident stretches keep baskets open across days
+            vote = 1 if price > 500 else -1
+        rows.append((t, round(price, 2), action, vote, conf))
+    pdf = pd.DataFrame(rows, columns=["ts", "close", "action", "view_vote", "view_conf"])
+    pdf["symbol"], pdf["regime_id"] = "AAA", 0
+    bars = spark.createDataFrame(pdf, "ts timestamp, close double, action string, view_vote int, view_conf double, symbol string, regime_id int")
+    got = led.view_ledger(bars).events.toPandas().sort_values(["ts", "event"]).reset_index(drop=True)
+    exp = pd.DataFrame(_brute_view(rows), columns=["ts", "event", "side", "price", "pnl", "reason"])
+    exp = exp.sort_values(["ts", "event"]).reset_index(drop=True)
+    assert len(got) == len(exp)
+    assert list(got.reason.fillna("")) == list(exp.reason.fillna(""))
+    np.testing.assert_allclose(got.pnl.to_numpy(float), exp.pnl.to_numpy(float), equal_nan=True, atol=1e-6)
+    days_open = exp[exp.event == "entry"].ts.dt.date.nunique()
+    assert days_open > 3

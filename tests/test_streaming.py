@@ -93,3 +93,14 @@ def test_live_stream_equals_batch(spark, tiny_dir, polls):
     assert len(ev) == len(exp_ev)
     np.testing.assert_allclose(ev.pnl.to_numpy(float), exp_ev.pnl.to_numpy(float), equal_nan=True)
     assert list(ev.reason.fillna("")) == list(exp_ev.reason.fillna(""))
+
+
+def test_history_replay_stream_equals_batch(spark, tiny_dir):
+    from barwise.sources.history import history
+
+    table = pq.read_table(os.path.join(tiny_dir, "history_rows.parquet"))
+    src = _split_files(table, 3)
+    got = _frame(ingest.bar_stream(spark, src, tempfile.mkdtemp(), max_files_per_trigger=1))
+    exp = _frame(history(spark.read.parquet(os.path.join(tiny_dir, "history_rows.parquet")),
+                         ["close", "adx", "rsi", "atr_rel"]))
+    pd.testing.assert_frame_equal(got, exp, check_dtype=False)
