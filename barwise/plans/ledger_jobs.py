@@ -13,10 +13,12 @@ from barwise.operators import ledger as led
 from barwise.operators.signals import action_of
 from barwise.plans import inputs
 from barwise.plans.signal_jobs import consensus_frame, vote_sum
-from barwise.session import read_table, work_dir
+from barwise.session import input_fingerprint, read_table, work_dir
 
 FIRST_RESEARCH_ROW = 46
 SEARCH_BATCH = 50
+# Part of the name of stored search results; change it when scoring changes.
+SEARCH_VERSION = "backtest-1"
 
 
 def replay_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,19 +102,23 @@ def strategy_search(spark: SparkSession, data_dir: str, batch_size: int = SEARCH
     stored under a folder named for the input and the batch, so a restarted
     search skips finished batches.
     """
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    key = input_fingerprint(spark, data_dir, ["history_rows", "model_scores", "strategy_params"], SEARCH_VERSION)
     root = work_dir(spark, f"strategy_search-{key}", fresh=False)
     bars_path = os.path.join(root, "bars")
     if not _exists(spark, os.path.join(bars_path, "_SUCCESS")):
         research_bars(spark, data_dir).write.mode("overwrite").parquet(bars_path)
     bars = spark.read.parquet(bars_path)
     params = read_table(spark, data_dir, "strategy_params")
-    ids = [r[0] for r in params.select("param_id").orderBy("param_id").collect()]
-    if len(ids) > led.MAX_PARAMS:
-        raise ValueError(f"{len(ids)} parameter rows exceed the bound {led.MAX_PARAMS}")
+    if params.count() > led.MAX_PARAMS:
+        raise ValueError(f"parameter rows exceed the bound {led.MAX_PARAMS}")
+    rows = params.orderBy("param_id").collect()
+    ids = [r["param_id"] for r in rows]
+    by_id = {r["param_id"]: tuple(r) for r in rows}
     paths = []
     for i, batch in enumerate(led.batched(ids, batch_size)):
-        path = os.path.join(root, f"batch={i:05d}")
+        # Stored results are reused only for the very same candidate rows.
+        digest = hashlib.sha1(repr([by_id[b] for b in batch]).encode()).hexdigest()[:12]
+        path = os.path.join(root, f"batch={i:05d}-{digest}")
         paths.append(path)
         if _exists(spark, os.path.join(path, "_SUCCESS")):
             continue

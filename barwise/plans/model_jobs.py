@@ -7,16 +7,20 @@ import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barwise.operators import models as mdl
 from barwise.operators import windows as win
 from barwise.operators.signals import class_votes
 from barwise.plans import inputs
-from barwise.session import read_table, work_dir
+from barwise.session import input_fingerprint, read_table, work_dir
 
 TRIAL_THREADS = 4
 SEARCH_SAMPLES = 150_000
+# Part of the name of stored search results; change it when the way a trial
+# is scored changes, so that stale results are not resumed.
+SEARCH_VERSION = "trial-logreg-2"
 
 
 def score_windows(spark: SparkSession, data_dir: str, make_predict_fn=None) -> DataFrame:
@@ -77,50 +81,51 @@ def signal_model_training(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def search_base(hist: DataFrame, max_length: int, horizons: list[int]) -> DataFrame:
-    """Per history row: the up-to-``max_length`` preceding feature rows
-    (oldest first), forward returns for every candidate horizon and the
-    row's position, built once for all trials."""
+    """Per history row in the row-block layout (with ``max_length`` warm-up
+    rows per block): the model features, ``atr_rel`` and forward returns for
+    every candidate horizon, built once for all trials."""
     cols = list(win.PRESETS["full"].columns)
     need = sorted(set(cols + ["close", "atr_rel"]))
     blocked = win.series_blocks(hist.select("symbol", "ts", *need), max_length, max(horizons))
     w = win.block_window(win.KEYS)
-    row = F.array(*[F.col(c).cast("double") for c in cols])
-    out = blocked.select(
-        "symbol", "ts", "atr_rel", win.ROW, win.PART, "_own",
-        F.collect_list(row).over(w.rowsBetween(-max_length, -1)).alias("xs"),
+    return blocked.select(
+        "symbol", "ts", win.ROW, win.PART, "_own", *cols,
         *[win.forward_return_col(w, h).alias(f"fwd_{h}") for h in horizons],
     )
-    from barwise.functions.scans import own_rows
-
-    return own_rows(out)
 
 
 def run_trial(spark: SparkSession, base: DataFrame, trial: dict, samples: int = SEARCH_SAMPLES) -> dict:
-    """One candidate over the shared base table: window slice, z-score,
-    label, time split, sampled training and validation accuracy."""
+    """One candidate over the shared base table: windows of its length,
+    z-score, label, time split, sampled training and validation accuracy."""
+    cols = list(win.PRESETS["full"].columns)
     n = int(trial["window_length"])
-    h = int(trial["horizon"])
-    r = F.col(f"fwd_{h}")
-    xs = F.col("xs")
-    x = F.slice(xs, F.size(xs) - F.lit(n - 1), n)
-    ok = (
-        (F.size(xs) >= F.lit(n))
-        & r.isNotNull()
-        & F.col("atr_rel").isNotNull()
+    r = F.col(f"fwd_{int(trial['horizon'])}")
+    x, complete, clean = win.window_columns(win.block_window(win.KEYS), cols, n, include_current=False)
+    framed = base.repartition("symbol", win.PART).select(
+        "symbol", "ts", "_own", "atr_rel", r.alias("_r"),
+        x.alias("x"), complete.alias("_complete"), clean.alias("_clean"),
     )
-    ds = base.filter(ok).select(
-        "symbol", "ts", x.alias("x"), win.label_col(r, F.col("atr_rel") * F.lit(float(trial["atr_mult"]))).alias("label")
-    ).filter(~F.exists(F.col("x"), lambda row: F.exists(row, lambda v: v.isNull())))
-    ds = win.with_zscore(ds, "x", "z", len(win.PRESETS["full"].columns)).drop("x").withColumnRenamed("z", "x")
-    split = mdl.flat_features(win.holdout_split(ds, 0.1))
-    train = mdl.draw_weights(split.filter(F.col("split") == "train"), samples, int(trial["trial_id"]))
-    valid = split.filter(F.col("split") == "validation")
-    if train.limit(1).count() == 0 or valid.limit(1).count() == 0:
-        return {"trial_id": int(trial["trial_id"]), "n_valid": valid.count(), "majority_rate": None, "val_accuracy": None}
-    model = mdl.fit_classifier(train, max_iter=max(1, int(trial["epochs"])) * 5, weight_col="weight")
-    m = mdl.class_metrics(mdl.predict_probs(model, valid), []).first()
-    return {"trial_id": int(trial["trial_id"]), "n_valid": int(m["n"]), "majority_rate": float(m["majority_rate"]),
-            "val_accuracy": float(m["accuracy"])}
+    ds = framed.filter(
+        F.col("_own") & F.col("_complete") & F.col("_clean") & F.col("_r").isNotNull() & F.col("atr_rel").isNotNull()
+    ).select(
+        "symbol", "ts", "x", win.label_col(F.col("_r"), F.col("atr_rel") * F.lit(float(trial["atr_mult"]))).alias("label")
+    )
+    ds = win.with_zscore(ds, "x", "z", len(cols)).drop("x").withColumnRenamed("z", "x")
+    split = mdl.flat_features(win.holdout_split(ds, 0.1)).persist(StorageLevel.DISK_ONLY)
+    try:
+        train = mdl.draw_weights(split.filter(F.col("split") == "train"), samples, int(trial["trial_id"]))
+        train = train.persist(StorageLevel.DISK_ONLY)
+        valid = split.filter(F.col("split") == "validation")
+        n_train, n_valid = train.count(), valid.count()
+        if n_train == 0 or n_valid == 0:
+            return {"trial_id": int(trial["trial_id"]), "n_valid": n_valid, "majority_rate": None, "val_accuracy": None}
+        model = mdl.fit_classifier(train, max_iter=max(1, int(trial["epochs"])) * 5, weight_col="weight")
+        m = mdl.class_metrics(mdl.predict_probs(model, valid), []).first()
+        train.unpersist()
+        return {"trial_id": int(trial["trial_id"]), "n_valid": int(m["n"]), "majority_rate": float(m["majority_rate"]),
+                "val_accuracy": float(m["accuracy"])}
+    finally:
+        split.unpersist()
 
 
 def model_search(spark: SparkSession, data_dir: str, threads: int = TRIAL_THREADS) -> DataFrame:
@@ -131,7 +136,7 @@ def model_search(spark: SparkSession, data_dir: str, threads: int = TRIAL_THREAD
     from driver threads); each finished trial is stored, and a restarted
     search skips trials already stored.
     """
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    key = input_fingerprint(spark, data_dir, ["history_rows", "training_trials"], SEARCH_VERSION)
     root = work_dir(spark, f"model_search-{key}", fresh=False)
     trials = [r.asDict() for r in read_table(spark, data_dir, "training_trials").collect()]
     base_path = os.path.join(root, "base")
@@ -142,7 +147,9 @@ def model_search(spark: SparkSession, data_dir: str, threads: int = TRIAL_THREAD
     base = spark.read.parquet(base_path)
 
     def work(trial: dict) -> str:
-        path = os.path.join(root, f"trial={int(trial['trial_id']):06d}")
+        # Stored results are reused only for the very same trial settings.
+        digest = hashlib.sha1(repr(sorted(trial.items())).encode()).hexdigest()[:12]
+        path = os.path.join(root, f"trial={int(trial['trial_id']):06d}-{digest}")
         if not _exists(spark, os.path.join(path, "_SUCCESS")):
             res = run_trial(spark, base, trial)
             spark.createDataFrame([res], "trial_id long, n_valid long, majority_rate double, val_accuracy double") \

@@ -79,3 +79,25 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str):
     prepare(spark)
     return spark.read.parquet(table_path(data_dir, table))
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str], version: str = "") -> str:
+    """A short digest of the named tables' files (paths, sizes and
+    modification times) and a version tag, for naming stored results that a
+    restarted job may reuse only when its inputs are unchanged."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [version]
+    for t in sorted(tables):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            parts.append(f"{t}:missing")
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
