@@ -178,3 +178,23 @@ def history_replay_signals(spark: SparkSession, data_dir: str, out_dir: str | No
 def weight_matrix_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid weight-file version as (version, regime, expert, weight)."""
     return inputs.weights(spark, data_dir)
+
+
+def signal_hit_rate(spark: SparkSession, data_dir: str, horizon: int = 15) -> DataFrame:
+    """How often entry signals are followed by a move their way: per symbol
+    and action, the signals with a bar ``horizon`` rows ahead, the hits (a
+    BUY followed by a higher close, a SELL by a lower one), the hit rate and
+    the mean return in the signal's direction."""
+    from barwise.operators.windows import forward_return as fwd
+
+    signals = sig.entry_signals(consensus_frame(spark, data_dir))
+    ahead = fwd(inputs.history(spark, data_dir), horizon).filter(F.col("fwd_return").isNotNull())
+    j = signals.join(ahead, ["symbol", "ts"])
+    signed = F.when(F.col("action") == "BUY", F.col("fwd_return")).otherwise(-F.col("fwd_return"))
+    return j.groupBy("symbol", "action").agg(
+        F.count(F.lit(1)).alias("signals"),
+        F.count(F.when(signed > 0, 1)).alias("hits"),
+        F.avg(signed).alias("mean_return"),
+    ).withColumn("hit_rate", F.col("hits") / F.col("signals")).select(
+        "symbol", "action", "signals", "hits", "hit_rate", "mean_return"
+    )

@@ -87,3 +87,19 @@ def test_consensus_matches_pandas(spark, data_root, folder):
     assert len(got) == len(exp)
     assert (got.regime_id.to_numpy() == exp.regime_id.to_numpy()).all()
     np.testing.assert_allclose(got.consensus_raw.to_numpy(), exp.consensus_raw.to_numpy(), atol=1e-12)
+
+
+def test_signal_hit_rate_matches_pandas(spark, data_root):
+    from barwise.plans import training_jobs
+
+    path = os.path.join(data_root, "sf0.01")
+    sig = signal_jobs.entry_signals(spark, path).toPandas()
+    fwd = training_jobs.forward_return(spark, path, 15).toPandas().dropna()
+    j = sig.merge(fwd, on=["symbol", "ts"])
+    j["signed"] = np.where(j.action == "BUY", j.fwd_return, -j.fwd_return)
+    exp = j.groupby(["symbol", "action"]).agg(signals=("signed", "size"), hits=("signed", lambda s: (s > 0).sum()),
+                                               mean_return=("signed", "mean")).reset_index()
+    got = signal_jobs.signal_hit_rate(spark, path).toPandas().sort_values(["symbol", "action"]).reset_index(drop=True)
+    exp = exp.sort_values(["symbol", "action"]).reset_index(drop=True)
+    assert list(got.signals) == list(exp.signals) and list(got.hits) == list(exp.hits)
+    np.testing.assert_allclose(got.mean_return, exp.mean_return, rtol=1e-9)
