@@ -20,7 +20,7 @@ TRIAL_THREADS = 4
 SEARCH_SAMPLES = 150_000
 # Part of the name of stored search results; change it when the way a trial
 # is scored changes, so that stale results are not resumed.
-SEARCH_VERSION = "trial-logreg-2"
+SEARCH_VERSION = "trial-logreg-3"
 
 
 def score_windows(spark: SparkSession, data_dir: str, make_predict_fn=None) -> DataFrame:
