@@ -241,3 +241,38 @@ def test_view_ledger_matches_sequential_loop_across_days(spark):
     np.testing.assert_allclose(got.pnl.to_numpy(float), exp.pnl.to_numpy(float), equal_nan=True, atol=1e-6)
     days_open = exp[exp.event == "entry"].ts.dt.date.nunique()
     assert days_open > 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_position_ledger_and_rollup_on_replay(spark, data_root, folder):
+    import os
+
+    from barwise.plans import ledger_jobs
+
+    path = os.path.join(data_root, folder)
+    bars = ledger_jobs.replay_bars(spark, path).toPandas().sort_values(["symbol", "ts"])
+    exp_rows, day_rows = [], []
+    for sym, g in bars.groupby("symbol"):
+        rows = [(sym, r.ts, r.close, r.consensus, r.action, r.regime_id) for r in g.itertuples()]
+        prev_day = {}
+        last = None
+        for r in rows:
+            prev_day[r[1]] = last
+            last = r[1].date()
+        for ev in _brute_live(rows):
+            exp_rows.append((sym,) + ev)
+            if ev[1] == "close":
+                owner = prev_day[ev[0]] if ev[5] == "day_end" else ev[0].date()
+                day_rows.append((sym, owner, ev[4]))
+    exp = pd.DataFrame(exp_rows, columns=["symbol", "ts", "event", "side", "price", "pnl", "reason"])
+    got = ledger_jobs.position_ledger(spark, path).toPandas()
+    key = ["symbol", "ts", "event"]
+    exp, got = exp.sort_values(key).reset_index(drop=True), got.sort_values(key).reset_index(drop=True)
+    assert len(got) == len(exp)
+    assert list(got.reason.fillna("")) == list(exp.reason.fillna(""))
+    np.testing.assert_allclose(got.pnl.to_numpy(float), exp.pnl.to_numpy(float), equal_nan=True, atol=1e-6)
+    days = pd.DataFrame(day_rows, columns=["symbol", "day", "pnl"])
+    exp_roll = days.groupby(["symbol", "day"]).agg(closes=("pnl", "size"), realised=("pnl", "sum")).reset_index()
+    got_roll = ledger_jobs.pnl_rollup(spark, path).toPandas().sort_values(["symbol", "day"]).reset_index(drop=True)
+    assert list(got_roll.closes) == list(exp_roll.sort_values(["symbol", "day"]).closes)
+    np.testing.assert_allclose(got_roll.realised, np.floor(exp_roll.sort_values(["symbol", "day"]).realised * 100 + 0.5) / 100)
