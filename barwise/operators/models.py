@@ -13,7 +13,7 @@ from typing import Callable
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from barwise.functions.numeric import argmax_index
@@ -98,14 +98,14 @@ def class_metrics(pred: DataFrame, group: list[str], probs: str = "probs", label
     return base.withColumn("majority_rate", F.greatest("_c0", "_c1", "_c2") / F.col("n")).drop("_c0", "_c1", "_c2")
 
 
-def draw_weights(samples: DataFrame, n: int, seed: int, keys: list[str] | None = None) -> DataFrame:
+def draw_weights(samples: DataFrame, n: int, seed: int) -> DataFrame:
     """Draws ``n`` samples uniformly with replacement and returns the drawn
     rows with ``weight`` = times drawn (rows never drawn are left out).
 
     Training on drawn rows weighted by their counts minimises the same loss
     as training on the ``n`` drawn copies, without materialising them.
+    Samples are numbered per symbol in ts order.
     """
-    keys = keys or ["symbol", "ts"]
     spark = samples.sparkSession
     counts = samples.groupBy("symbol").agg(F.count(F.lit(1)).alias("_m"))
     w = Window.orderBy("symbol").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,7 +1,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from barwise.functions.scans import SeriesLayout
 from barwise.operators.indicators import ewm_column, indicator_matrix, relative_volume, true_range
