@@ -120,3 +120,21 @@ def draw_weights(samples: DataFrame, n: int, seed: int) -> DataFrame:
     draws = spark.range(n).select(F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(int(total))).alias("_gp"))
     weights = draws.groupBy("_gp").agg(F.count(F.lit(1)).cast("double").alias("weight"))
     return numbered.join(weights, "_gp").drop("_gp")
+
+
+def draw_weights_by_position(train: DataFrame, n: int, seed: int) -> DataFrame:
+    """As :func:`draw_weights` for training rows that already carry their
+    per-symbol position ``_row`` and the symbol's row count ``_n_train``
+    (from :func:`barwise.operators.windows.holdout_split`), so no second
+    numbering pass is needed."""
+    spark = train.sparkSession
+    counts = train.select("symbol", F.col("_n_train").alias("_m")).distinct()
+    w = Window.orderBy("symbol").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_m").over(w), F.lit(0)))
+    total = offsets.agg(F.sum("_m")).first()[0] or 0
+    if total == 0:
+        return train.withColumn("weight", F.lit(0.0)).limit(0)
+    positioned = train.join(offsets.select("symbol", "_off"), "symbol").withColumn("_gp", F.col("_off") + F.col("_row"))
+    draws = spark.range(n).select(F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(int(total))).alias("_gp"))
+    weights = draws.groupBy("_gp").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    return positioned.join(weights, "_gp").drop("_gp", "_off")

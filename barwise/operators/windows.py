@@ -234,18 +234,22 @@ def training_set(history: DataFrame, preset: Preset | str, layout: SeriesLayout
 
 
 def holdout_split(samples: DataFrame, fraction: float = 0.1, layout: SeriesLayout = DEFAULT_LAYOUT,
-                  keys: Sequence[str] = ("symbol",)) -> DataFrame:
+                  keys: Sequence[str] = ("symbol",), keep_position: bool = False) -> DataFrame:
     """Adds ``split``: the last ``fraction`` of each key's samples by ts is
-    'validation' (from ``floor(m·(1 − fraction))`` on), the rest 'train'."""
+    'validation' (from ``floor(m·(1 − fraction))`` on), the rest 'train'.
+    With ``keep_position`` the sample's zero-based position (``_row``) and
+    its key's training count (``_n_train``) are kept."""
     keys = list(keys)
     numbered = number_rows(samples, keys, "ts", layout=layout)
     counts = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
     cut = F.floor(F.col("_m") * F.lit(1.0 - fraction))
-    return (
+    out = (
         numbered.join(counts, keys)
         .withColumn("split", F.when(F.col(ROW) >= cut, F.lit("validation")).otherwise(F.lit("train")))
-        .drop(ROW, "_m")
+        .withColumn("_n_train", cut.cast("long"))
+        .drop("_m")
     )
+    return out if keep_position else out.drop(ROW, "_n_train")
 
 
 def label_balance(split_samples: DataFrame, group: Sequence[str] = ("preset", "split")) -> DataFrame:

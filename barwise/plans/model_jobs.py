@@ -20,7 +20,7 @@ TRIAL_THREADS = 4
 SEARCH_SAMPLES = 150_000
 # Part of the name of stored search results; change it when the way a trial
 # is scored changes, so that stale results are not resumed.
-SEARCH_VERSION = "trial-logreg-3"
+SEARCH_VERSION = "trial-logreg-4"
 
 
 def score_windows(spark: SparkSession, data_dir: str, make_predict_fn=None) -> DataFrame:
@@ -111,9 +111,9 @@ def run_trial(spark: SparkSession, base: DataFrame, trial: dict, samples: int =
         "symbol", "ts", "x", win.label_col(F.col("_r"), F.col("atr_rel") * F.lit(float(trial["atr_mult"]))).alias("label")
     )
     ds = win.with_zscore(ds, "x", "z", len(cols)).drop("x").withColumnRenamed("z", "x")
-    split = mdl.flat_features(win.holdout_split(ds, 0.1)).persist(StorageLevel.DISK_ONLY)
+    split = mdl.flat_features(win.holdout_split(ds, 0.1, keep_position=True)).persist(StorageLevel.DISK_ONLY)
     try:
-        train = mdl.draw_weights(split.filter(F.col("split") == "train"), samples, int(trial["trial_id"]))
+        train = mdl.draw_weights_by_position(split.filter(F.col("split") == "train"), samples, int(trial["trial_id"]))
         train = train.persist(StorageLevel.DISK_ONLY)
         valid = split.filter(F.col("split") == "validation")
         n_train, n_valid = train.count(), valid.count()

@@ -47,3 +47,12 @@ def test_batched_scoring_matches_numpy(spark):
     exp = make()(z.reshape(30, -1))
     np.testing.assert_allclose(got, exp, rtol=1e-12)
     np.testing.assert_allclose(got.sum(axis=1), 1.0)
+
+
+def test_draws_by_position_equal_plain_draws(spark):
+    ds = _planted(spark, n=300)
+    split = win.holdout_split(ds, 0.2, keep_position=True)
+    train = split.filter(F.col("split") == "train")
+    a = mdl.draw_weights_by_position(train, 4000, seed=3).select("symbol", "ts", "weight").orderBy("symbol", "ts").collect()
+    b = mdl.draw_weights(train.drop("_row", "_n_train"), 4000, seed=3).select("symbol", "ts", "weight").orderBy("symbol", "ts").collect()
+    assert a == b and sum(r.weight for r in a) == 4000
