@@ -145,13 +145,18 @@ def model_search(spark: SparkSession, data_dir: str, threads: int = TRIAL_THREAD
         horizons = sorted({int(t["horizon"]) for t in trials})
         search_base(inputs.history(spark, data_dir), max_len, horizons).write.mode("overwrite").parquet(base_path)
     base = spark.read.parquet(base_path)
+    longest = base.filter(F.col("_own")).groupBy("symbol").count().agg(F.max("count")).first()[0] or 0
 
     def work(trial: dict) -> str:
         # Stored results are reused only for the very same trial settings.
         digest = hashlib.sha1(repr(sorted(trial.items())).encode()).hexdigest()[:12]
         path = os.path.join(root, f"trial={int(trial['trial_id']):06d}-{digest}")
         if not _exists(spark, os.path.join(path, "_SUCCESS")):
-            res = run_trial(spark, base, trial)
+            if longest <= int(trial["window_length"]) + int(trial["horizon"]):
+                # No series is long enough for one window and its label.
+                res = {"trial_id": int(trial["trial_id"]), "n_valid": 0, "majority_rate": None, "val_accuracy": None}
+            else:
+                res = run_trial(spark, base, trial)
             spark.createDataFrame([res], "trial_id long, n_valid long, majority_rate double, val_accuracy double") \
                 .coalesce(1).write.mode("overwrite").parquet(path)
         return path
