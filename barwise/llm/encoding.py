@@ -9,6 +9,7 @@ that of encoding each text by itself.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -28,16 +29,15 @@ _ODD_SPACE = "\x1c\x1d\x1e\x1f\x85\xa0              
 
 
 class WordEncoder:
-    """Encodes string columns with a tokenizer file.
+    """Encodes string columns by way of their distinct words.
 
-    ``keeps_space`` tells whether white space belongs to the word after it
-    (byte-level tokenizers) or is dropped.
+    ``encode`` turns a list of strings into lists of ids. ``keeps_space`` tells
+    whether white space belongs to the word after it (byte-level tokenizers)
+    or is dropped.
     """
 
-    def __init__(self, path: str, keeps_space: bool):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keeps_space: bool):
+        self.encode_strings = encode
         self.cut = split_before_spaces if keeps_space else split_words
         self.keeps_space = keeps_space
         self._reset()
@@ -49,7 +49,7 @@ class WordEncoder:
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode new words; returns where their ids lie and how many they are."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        encoded = self.encode_strings(words)
         size = np.fromiter(map(len, encoded), np.int32, len(encoded))
         new = np.fromiter(chain.from_iterable(encoded), np.uint32, int(size.sum()))
         if self.used + len(new) > len(self.ids):
@@ -69,7 +69,7 @@ class WordEncoder:
             if self.keeps_space and (b"\xc2" in text or b"\xe2" in text or b"\xe1" in text or b"\xe3" in text or any(c in text for c in b"\x1c\x1d\x1e\x1f")):
                 strings = [text[a:b].decode() for a, b in zip(run.offsets[:-1], run.offsets[1:])]
                 if any(c in s for s in strings for c in _ODD_SPACE):
-                    encoded = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+                    encoded = [np.array(ids, np.uint32) for ids in self.encode_strings(strings)]
                     parts.extend(encoded)
                     counts.extend(map(len, encoded))
                     continue
@@ -94,8 +94,12 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str, keeps_space: bool) -> WordEncoder:
-    """One encoder per worker process and tokenizer file."""
-    return WordEncoder(path, keeps_space)
+    """The encoder of a ``tokenizers`` file, one per worker process. Strings of
+    special tokens inside a text are ordinary text."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], keeps_space)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

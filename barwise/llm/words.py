@@ -3,7 +3,7 @@
 Text operators call these helpers inside Arrow batches: the bytes of a run of
 texts are cut into words, and each word gets a 64-bit hash, without a Python
 loop over words. A word is a maximal run of characters other than space and
-the controls 9 to 13; A-Z count as a-z.
+the controls 9 to 13.
 """
 
 from __future__ import annotations
@@ -87,8 +87,8 @@ def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[TextRun]
         at = stop
 
 
-def split_words(run: TextRun) -> Words:
-    """The words of every text of a run, with hashes of their lower-cased bytes."""
+def split_words(run: TextRun, fold_case: bool = True) -> Words:
+    """The words of every text of a run; by default A-Z hash like a-z."""
     data, n = run.data, len(run.data)
     inside = ~_SPACE[data]
     edge = np.empty(n + 1, bool)
@@ -103,7 +103,7 @@ def split_words(run: TextRun) -> Words:
     begins[cuts] = True
     ends[cuts] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
-    return _words(run, start, end, _LOWER[data])
+    return _words(run, start, end, _LOWER[data] if fold_case else data)
 
 
 def _words(run: TextRun, start: np.ndarray, end: np.ndarray, data: np.ndarray) -> Words:
@@ -116,6 +116,32 @@ def _words(run: TextRun, start: np.ndarray, end: np.ndarray, data: np.ndarray) -
     return Words(start, end, mix(value), text, first)
 
 
+def split_lines(run: TextRun) -> Words:
+    """The lines of every text, without their line ends, that hold a word."""
+    n = len(run.data)
+    start = np.unique(np.concatenate([np.flatnonzero(run.data == 10) + 1, run.offsets[:-1]]))
+    start = start[start < n]
+    stop = np.append(start[1:], n)[: len(start)]
+    stop = stop - (run.data[stop - 1] == 10)
+    inside = np.concatenate([[0], np.cumsum(~_SPACE[run.data])])
+    full = inside[stop] > inside[start]
+    return _words(run, start[full], stop[full], run.data)
+
+
+def gather(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> TextRun:
+    """Byte ranges of ``data`` as texts of a new run."""
+    size = end - start
+    offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+    return TextRun(0, data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)], offsets)
+
+
+def spelled(run: TextRun, start: np.ndarray, end: np.ndarray) -> TextRun:
+    """Words at the given byte ranges as texts: lower-cased, with a space after each."""
+    out = gather(np.append(_LOWER[run.data], np.uint8(32)), start, end + 1)
+    out.data[out.offsets[1:] - 1] = 32
+    return out
+
+
 def split_before_spaces(run: TextRun) -> Words:
     """Every text cut wherever white space follows another character.
 
