@@ -195,22 +195,25 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     return found.where(_accepted(learned_classifier(found), F.col("kind"), vote, F.col("strict"))).select("doc_id", "kind", "start", "end")
 
 
+def _masked(text: Column, kind: str, classifier: SpanClassifier) -> Column:
+    """A text with the accepted values of one kind replaced."""
+
+    def join(gap: Column, value: Column) -> Column:
+        hide = _accepted(classifier, kind, votes(kind, value, F.right(gap, F.lit(_CONTEXT_CHARS))), strict_format(kind, value))
+        return F.concat(gap, F.when(value.isNull(), "").when(hide, f"<{kind}>").otherwise(value))
+
+    pattern = PATTERNS[kind]
+    changed = F.array_join(F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0), join), "")
+    return F.when(text.rlike(pattern), changed).otherwise(text)
+
+
 def masked_documents(docs: DataFrame) -> DataFrame:
     """The same table with every personal value in ``text`` replaced by its kind in angle brackets."""
     tables.prepare(docs.sparkSession)
     classifier = learned_classifier(tables.stored(candidates(docs), "span-candidates"))
-    text = F.col("text")
-    out = docs
     for kind in ("email", "ip", "phone", "card", "secret"):
-        pattern = PATTERNS[kind]
-
-        def masked(gap: Column, value: Column, kind: str = kind) -> Column:
-            hide = _accepted(classifier, kind, votes(kind, value, F.right(gap, F.lit(_CONTEXT_CHARS))), strict_format(kind, value))
-            return F.concat(gap, F.when(value.isNull(), "").when(hide, f"<{kind}>").otherwise(value))
-
-        changed = F.array_join(F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0), masked), "")
-        out = out.withColumn("text", F.when(text.rlike(pattern), changed).otherwise(text))
-    return out
+        docs = docs.withColumn("text", _masked(F.col("text"), kind, classifier))
+    return docs
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
