@@ -1,7 +1,8 @@
 """Token ids of whole texts from a public tokenizer, encoding each distinct word once.
 
-Tokenizers of the kinds below never join characters across the white space
-between words, so the ids of a text are the ids of its words in order. Words
+The tokenizers used here never join characters across the white space between
+words, and some not letters with punctuation, so the ids of a text are the ids
+of its pieces in order. Words
 repeat, so most ids come from a table of words seen before. The result equals
 that of encoding each text by itself.
 """
@@ -10,19 +11,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from barwise.llm.words import split_before_spaces, split_words, text_runs
+from barwise.llm.words import TextRun, Words, split_before_spaces, split_words, text_runs
 
 #: Slots of a worker's table of words; a new word replaces the one in its slot.
 SLOTS = 1 << 22
 #: Ids kept for the words of that table; it starts anew beyond them.
-KEPT_IDS = 1 << 24
+KEPT_IDS = 12 << 20
 
 #: White space that the tokenizers' patterns may know but the word cutter doesn't.
 _ODD_SPACE = "\x1c\x1d\x1e\x1f\x85\xa0                　"
@@ -31,14 +32,15 @@ _ODD_SPACE = "\x1c\x1d\x1e\x1f\x85\xa0              
 class WordEncoder:
     """Encodes string columns by way of their distinct words.
 
-    ``encode`` turns a list of strings into lists of ids. ``keeps_space`` tells
+    ``encode`` turns a list of strings into lists of ids, and ``cut`` a run of
+    texts into pieces that the tokenizer never joins. ``keeps_space`` tells
     whether white space belongs to the word after it (byte-level tokenizers)
     or is dropped.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keeps_space: bool):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keeps_space: bool, cut: Callable[[TextRun], Words]):
         self.encode_strings = encode
-        self.cut = split_before_spaces if keeps_space else split_words
+        self.cut = cut
         self.keeps_space = keeps_space
         self._reset()
 
@@ -53,7 +55,7 @@ class WordEncoder:
         size = np.fromiter(map(len, encoded), np.int32, len(encoded))
         new = np.fromiter(chain.from_iterable(encoded), np.uint32, int(size.sum()))
         if self.used + len(new) > len(self.ids):
-            self.ids = np.concatenate([self.ids[: self.used], np.empty(max(len(self.ids), len(new)), np.uint32)])
+            self.ids = np.concatenate([self.ids[: self.used], np.empty(max(1 << 20, len(new)), np.uint32)])
         self.ids[self.used : self.used + len(new)] = new
         first = (self.used + np.cumsum(size) - size).astype(np.int32)
         self.used += len(new)
@@ -64,7 +66,7 @@ class WordEncoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a column in a row, and where each text's ids start."""
         parts, counts = [], []
-        for run in text_runs(column, 4 << 20):
+        for run in text_runs(column):
             text = run.data.tobytes()
             if self.keeps_space and (b"\xc2" in text or b"\xe2" in text or b"\xe1" in text or b"\xe3" in text or any(c in text for c in b"\x1c\x1d\x1e\x1f")):
                 strings = [text[a:b].decode() for a, b in zip(run.offsets[:-1], run.offsets[1:])]
@@ -99,7 +101,8 @@ def word_encoder(path: str, keeps_space: bool) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], keeps_space)
+    cut = split_before_spaces if keeps_space else partial(split_words, at_punctuation=True)
+    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], keeps_space, cut)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -19,6 +19,11 @@ RUN_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_ALNUM = np.zeros(256, bool)
+_ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+_PUNCTUATION = np.zeros(256, bool)
+_PUNCTUATION[33:127] = ~_ALNUM[33:127]
+_PUNCTUATION[39] = False  # the apostrophe may join letters
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -87,8 +92,16 @@ def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[TextRun]
         at = stop
 
 
-def split_words(run: TextRun, fold_case: bool = True) -> Words:
-    """The words of every text of a run; by default A-Z hash like a-z."""
+def _before_punctuation(data: np.ndarray) -> np.ndarray:
+    """Positions where ASCII punctuation follows an ASCII letter or digit."""
+    return np.flatnonzero(_PUNCTUATION[data[1:]] & _ALNUM[data[:-1]]) + 1
+
+
+def split_words(run: TextRun, fold_case: bool = True, at_punctuation: bool = False) -> Words:
+    """The words of every text of a run; by default A-Z hash like a-z.
+
+    If asked for, words are also cut where punctuation follows a letter or digit.
+    """
     data, n = run.data, len(run.data)
     inside = ~_SPACE[data]
     edge = np.empty(n + 1, bool)
@@ -100,6 +113,8 @@ def split_words(run: TextRun, fold_case: bool = True) -> Words:
     cuts = run.offsets[1:-1]
     cuts = cuts[(cuts > 0) & (cuts < n)]
     cuts = cuts[inside[cuts] & inside[cuts - 1]]
+    if at_punctuation:
+        cuts = np.concatenate([cuts, _before_punctuation(data)])
     begins[cuts] = True
     ends[cuts] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
@@ -143,7 +158,8 @@ def spelled(run: TextRun, start: np.ndarray, end: np.ndarray) -> TextRun:
 
 
 def split_before_spaces(run: TextRun) -> Words:
-    """Every text cut wherever white space follows another character.
+    """Every text cut where white space follows another character, and where
+    punctuation follows a letter or digit.
 
     The pieces cover the text; each starts with the white space before its
     word. Their hashes tell upper from lower case.
@@ -152,6 +168,7 @@ def split_before_spaces(run: TextRun) -> Words:
     begins = np.zeros(n, bool)
     begins[1:] = space[1:] & ~space[:-1]
     begins[run.offsets[:-1][run.offsets[:-1] < n]] = True
+    begins[_before_punctuation(run.data)] = True
     start = np.flatnonzero(begins)
     return _words(run, start, np.append(start[1:], n), run.data)
 
