@@ -41,9 +41,8 @@ from barwise.operators.ledger_rules import (
 )
 from barwise.session import work_dir
 
-# Parameter tables are small by nature (hand-made or sampled candidates);
-# the bound guards shipping them to every task.
-MAX_PARAMS = 100_000
+# Candidates that are shipped to every task together; more run in batches.
+MAX_PARAMS = 5_000
 EPS = 1e-9
 
 LEDGER_COLUMNS = ["symbol", "ts", "event", "side", "price", "pnl", "reason", "open_after"]
@@ -338,11 +337,8 @@ _RESEARCH_SCHEMA = (
 )
 
 
-def params_arrays(params: DataFrame, limit: int = MAX_PARAMS) -> ResearchParams:
-    """Collects a candidate table (checked to be at most ``limit`` rows)."""
-    n = params.count()
-    if n > limit:
-        raise ValueError(f"{n} parameter rows exceed the bound {limit}")
+def params_arrays(params: DataFrame) -> ResearchParams:
+    """Collects a batch of candidates."""
     pdf = params.orderBy("param_id").toPandas()
     return ResearchParams(
         param_id=pdf["param_id"].to_numpy(np.int64),
@@ -406,6 +402,13 @@ def combine_days(days: DataFrame) -> DataFrame:
     return agg.withColumn("score", F.col("total_pnl") / (F.col("max_drawdown") + F.lit(EPS)))
 
 
+def with_idle_symbols(scores: DataFrame, params: DataFrame, history: DataFrame) -> DataFrame:
+    """A row for every candidate and symbol: zeros where a history was too short to trade."""
+    pairs = history.select("symbol").distinct().crossJoin(params.select(F.col("param_id").cast("long")))
+    zero = {c: 0.0 for c in ("total_pnl", "max_drawdown", "score")}
+    return pairs.join(scores, ["param_id", "symbol"], "left").fillna(zero).select("param_id", "symbol", *zero)
+
+
 def rank_scores(scores: DataFrame) -> DataFrame:
     """Adds ``rank`` per symbol: 1 + candidates with a higher score, or an
     equal score and a smaller param_id."""

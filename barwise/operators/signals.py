@@ -158,9 +158,9 @@ def expert_votes(
     ``check`` a vote outside −1, 0, 1 fails the job with an error rather
     than being passed on.
     """
-    v = F.coalesce(vote.cast("int"), F.lit(0))
+    v = F.coalesce(vote, F.lit(0))
     if check:
-        v = F.when(v.isin(-1, 0, 1), v).otherwise(
+        v = F.when(v.isin(-1, 0, 1), v.cast("int")).otherwise(
             F.raise_error(F.concat(F.lit(f"expert {expert_id} voted outside -1, 0, 1: "), v.cast("string")))
         ).cast("int")
     conf = F.lit(0.0) if confidence is None else F.least(F.greatest(confidence.cast("double"), F.lit(0.0)), F.lit(1.0))
@@ -168,7 +168,7 @@ def expert_votes(
         "symbol",
         "ts",
         F.lit(expert_id).alias("expert_id"),
-        v.alias("vote"),
+        v.cast("int").alias("vote"),
         round_half_up(F.coalesce(conf, F.lit(0.0)), 2).alias("confidence"),
         (meta if meta is not None else F.lit(None).cast("string")).alias("meta"),
     )

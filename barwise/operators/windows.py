@@ -135,11 +135,14 @@ def with_zscore(df: DataFrame, x_col: str, out_col: str, n_cols: int) -> DataFra
     """Adds ``out_col``: each feature column of the window array ``x_col``
     standardised with its mean and population standard deviation (+1e-8).
 
+    The oldest row is subtracted first, so a constant column gives exact zeros.
     Means and deviations are computed once per window into one statistics
     column that the element-wise step reads twice, which keeps the optimiser
     from inlining them into the per-element lambda.
     """
-    x = F.col(x_col)
+    oldest = F.col(x_col)[0]
+    df = df.withColumn("_zx", F.transform(F.col(x_col), lambda r: F.zip_with(r, oldest, lambda v, o: v - o)))
+    x = F.col("_zx")
     n = F.size(x).cast("double")
 
     def column_sum(j: int) -> Column:
@@ -164,7 +167,7 @@ def with_zscore(df: DataFrame, x_col: str, out_col: str, n_cols: int) -> DataFra
             lambda d, s: d / (s + F.lit(ZSCORE_EPS)),
         ),
     )
-    return with_stats.withColumn(out_col, z).drop("_zmeans", "_zstats")
+    return with_stats.withColumn(out_col, z).drop("_zx", "_zmeans", "_zstats")
 
 
 def anchor(x: Column, n_scaled: int | None = None) -> Column:

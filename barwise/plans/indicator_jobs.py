@@ -94,4 +94,5 @@ def indicator_matrix_job(spark: SparkSession, data_dir: str, out_path: str | Non
     path = out_path or os.path.join(work_dir(spark, "indicator_table"), "indicators")
     matrix = indicator_matrix(inputs.bars(spark, data_dir)).select("symbol", "ts", *INDICATOR_MATRIX_COLUMNS)
     write_indicator_table(matrix, path)
-    return spark.read.parquet(path).select("symbol", "ts", *INDICATOR_MATRIX_COLUMNS)
+    # The schema keeps symbols such as 005930 text: they are folder names here.
+    return spark.read.schema(matrix.schema).parquet(path).select("symbol", "ts", *INDICATOR_MATRIX_COLUMNS)

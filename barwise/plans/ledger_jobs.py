@@ -81,11 +81,15 @@ def research_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of every candidate rule set on every symbol."""
-    params = led.params_arrays(read_table(spark, data_dir, "strategy_params"))
-    days = led.backtest_days(research_bars(spark, data_dir), params)
+    params = read_table(spark, data_dir, "strategy_params")
+    ids = [r[0] for r in params.select("param_id").orderBy("param_id").collect()]
     path = os.path.join(work_dir(spark, "evaluate_strategies"), "days")
-    days.write.mode("overwrite").parquet(path)
-    return led.combine_days(spark.read.parquet(path))
+    bars = research_bars(spark, data_dir)
+    for batch in led.batched(ids, led.MAX_PARAMS):
+        arrays = led.params_arrays(params.filter(F.col("param_id").between(batch[0], batch[-1])))
+        led.backtest_days(bars, arrays).write.mode("append").parquet(path)
+    days = spark.read.parquet(path) if ids else led.backtest_days(bars, led.params_arrays(params))
+    return led.with_idle_symbols(led.combine_days(days), params, inputs.history(spark, data_dir))
 
 
 def best_params(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -109,8 +113,6 @@ def strategy_search(spark: SparkSession, data_dir: str, batch_size: int = SEARCH
         research_bars(spark, data_dir).write.mode("overwrite").parquet(bars_path)
     bars = spark.read.parquet(bars_path)
     params = read_table(spark, data_dir, "strategy_params")
-    if params.count() > led.MAX_PARAMS:
-        raise ValueError(f"parameter rows exceed the bound {led.MAX_PARAMS}")
     rows = params.orderBy("param_id").collect()
     ids = [r["param_id"] for r in rows]
     by_id = {r["param_id"]: tuple(r) for r in rows}
@@ -124,7 +126,7 @@ def strategy_search(spark: SparkSession, data_dir: str, batch_size: int = SEARCH
             continue
         arrays = led.params_arrays(params.filter(F.col("param_id").isin(batch)))
         led.combine_days(led.backtest_days(bars, arrays)).write.mode("overwrite").parquet(path)
-    scored = spark.read.parquet(*paths)
+    scored = led.with_idle_symbols(spark.read.parquet(*paths), params, inputs.history(spark, data_dir))
     ranked = led.rank_scores(scored).select(
         F.col("param_id").cast("long"), "symbol", "total_pnl", "max_drawdown", "score", "rank"
     )

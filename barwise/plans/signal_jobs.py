@@ -11,7 +11,7 @@ from barwise.operators import signals as sig
 from barwise.plans import inputs
 from barwise.session import read_table, work_dir
 from barwise.sources.history import load_history
-from barwise.sources.weights import _checked_broadcast, attach_version, MAX_WEIGHT_VERSIONS
+from barwise.sources.weights import broadcast_if_small, attach_version, MAX_WEIGHT_VERSIONS
 
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +77,12 @@ def weighted_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     with_regime = votes.join(bars, ["symbol", "ts"], "inner")
     weights = inputs.weights(spark, data_dir)
     versioned = attach_version(with_regime, weights)
-    table = _checked_broadcast(
+    table = broadcast_if_small(
         weights.select(
             F.col("version_id").alias("_ver"), F.col("regime_id").alias("_reg"),
             F.col("expert_id").alias("_exp"), F.col("weight").alias("_weight"),
         ),
-        MAX_WEIGHT_VERSIONS * 64,
-        "weights",
+        MAX_WEIGHT_VERSIONS,
     )
     cond = (
         (F.col("version_id") == F.col("_ver"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.operators import windows as win
 from barwise.plans import inputs
@@ -58,12 +59,12 @@ def _training_sets(spark: SparkSession, data_dir: str, presets=("fan", "hybrid",
 
 def training_set_build(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Builds all three presets, stores them as a compressed archive with row
-    counts per preset and label, and returns the stored rows."""
+    counts per preset and label, and returns the stored rows of the full one."""
     path = out_path or os.path.join(work_dir(spark, "training_set"), "archive")
     write_training_set(_training_sets(spark, data_dir), path)
     stored = read_training_set(spark, path)
     record_counts(stored).write.mode("overwrite").parquet(path + "_counts")
-    return stored
+    return stored.filter(F.col("preset") == "full")
 
 
 def training_set_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

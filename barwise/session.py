@@ -9,7 +9,7 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -28,7 +28,7 @@ def ship_package(spark: SparkSession) -> None:
     that executors on other machines can unpickle functions defined here.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="barwise-pkg-")
@@ -41,7 +41,7 @@ def ship_package(spark: SparkSession) -> None:
                     rel = os.path.relpath(full, os.path.dirname(pkg_dir))
                     zf.write(full, rel)
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:

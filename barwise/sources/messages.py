@@ -58,6 +58,12 @@ def unique_messages(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["msg_id"])
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+
+
 def parsed_messages(log: DataFrame) -> DataFrame:
     """Unique messages with ``valid`` (payload is a JSON object) and ``p``,
     the payload's fields as text."""
@@ -67,7 +73,7 @@ def parsed_messages(log: DataFrame) -> DataFrame:
         "symbol",
         "received_at",
         "payload",
-        F.json_object_keys(F.col("payload")).isNotNull().alias("valid"),
+        is_json_object(F.col("payload")).alias("valid"),
         F.from_json(F.col("payload"), _PAYLOAD_SCHEMA).alias("p"),
     )
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from barwise.sources.messages import is_json_object
+
 # A weight table has one row per version, regime and expert; versions are
-# few (they are written by hand or by an offline job), so this bound guards
-# the broadcast lookups below.
+# few (they are written by hand or by an offline job), so the lookups below
+# broadcast it up to this many rows.
 MAX_WEIGHT_VERSIONS = 100_000
 
 WEIGHT_SCHEMA = "map<string,map<string,double>>"
@@ -23,8 +25,8 @@ def parse_weight_files(files: DataFrame) -> DataFrame:
         "version_id",
         "written_at",
         F.from_json(F.col("body"), WEIGHT_SCHEMA, {"mode": "PERMISSIVE"}).alias("m"),
-        F.json_object_keys(F.col("body")).alias("_keys"),
-    ).filter(F.col("_keys").isNotNull() & F.col("m").isNotNull())
+        is_json_object(F.col("body")).alias("_valid"),
+    ).filter(F.col("_valid") & F.col("m").isNotNull())
     regimes = parsed.select(
         "version_id", "written_at", F.explode(F.col("m")).alias("regime_key", "experts")
     ).filter(F.col("experts").isNotNull())
@@ -55,14 +57,12 @@ def version_intervals(weights: DataFrame) -> DataFrame:
     )
 
 
-def _checked_broadcast(df: DataFrame, limit: int, what: str) -> DataFrame:
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what}: {n} rows exceed the broadcast bound {limit}")
-    return F.broadcast(df)
+def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
+    """Broadcast a table of at most ``limit`` rows; a larger one is joined by key."""
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
-MAX_VERSION_DAYS = 5_000_000
+MAX_VERSION_DAYS = 100_000
 
 
 def attach_version(df: DataFrame, weights: DataFrame, time_col: str = "ts") -> DataFrame:
@@ -70,7 +70,7 @@ def attach_version(df: DataFrame, weights: DataFrame, time_col: str = "ts") -> D
     latest valid version written at or before it), null when none.
 
     Each version interval is expanded to the UTC days it covers (a small
-    table: days spanned plus versions, size-checked and broadcast). Rows join
+    table: days spanned plus versions). Rows join
     it on their day, clamped to the covered range, and keep the interval that
     contains their time, so each row meets only the versions of its day.
     """
@@ -90,7 +90,7 @@ def attach_version(df: DataFrame, weights: DataFrame, time_col: str = "ts") -> D
             )
         ).alias("_wv_day"),
     )
-    days = _checked_broadcast(days, MAX_VERSION_DAYS, "weight version days")
+    days = broadcast_if_small(days, MAX_VERSION_DAYS)
     t = F.col(time_col)
     day = F.least(F.greatest(F.to_date(t), F.lit(first_day)), F.lit(last_day))
     keyed = df.withColumn("_row_day", day)
@@ -126,9 +126,7 @@ def attach_weights(
     """Adds ``w_<expert>`` columns: the weight in force at each row's time for
     its regime, 1.0 when missing or when no version applies."""
     with_version = attach_version(df, weights, time_col)
-    table = _checked_broadcast(
-        weight_columns(weights, experts), MAX_WEIGHT_VERSIONS * 16, "weight table"
-    )
+    table = broadcast_if_small(weight_columns(weights, experts), MAX_WEIGHT_VERSIONS)
     table = table.select(
         F.col("version_id").alias("_wt_version"),
         F.col("regime_id").alias("_wt_regime"),

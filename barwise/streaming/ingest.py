@@ -203,14 +203,16 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
 
 
 class TickBars:
-    """Builds one-minute bars from a tick stream with a lateness allowance.
-
-    The watermark of a batch is the largest tick time of earlier batches
-    minus the allowance; ticks older than it are dropped and counted. Valid
-    ticks are staged by day. After each batch, bars whose minute ended at or
-    before the new watermark (and after the previous one) are final: no
-    later tick can reach them. They are appended once to a bar table
-    partitioned by UTC date. Draining the stream flushes the rest.
+    """Builds one-minute bars from a tick stream; every tick counts.
+
+    The watermark is the largest tick time so far minus the allowance. A bar
+    is written once the watermark has passed its end. A tick that comes later
+    is counted as late, and its bar is written again from all its ticks; of
+    several versions the one of the latest batch holds. Bars that the
+    watermark hasn't reached are kept in a table of their own, which each
+    drained run replaces, so stopping and starting again neither loses nor
+    repeats a bar. A batch reads only the days between the old watermark and
+    the new one, and the days of its late ticks.
     """
 
     def __init__(self, spark: SparkSession, root: str, lateness_minutes: int = LATENESS_MINUTES):
@@ -220,68 +222,65 @@ class TickBars:
         self.meta = BatchLog(spark, os.path.join(root, "meta"), _BATCH_META)
         self.staged = BatchLog(spark, os.path.join(root, "staged"), _STAGED)
         self.bars = BatchLog(spark, os.path.join(root, "bars"), _BAR)
+        self.unfinished = BatchLog(spark, os.path.join(root, "unfinished"), _BAR)
 
     def _watermark_before(self, batch_id: int):
         prev = self.meta.read(before=batch_id).agg(F.max("max_ts")).first()[0]
         return None if prev is None else prev - _minutes(self.lateness)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        wm = self._watermark_before(batch_id)
-        keep = batch if wm is None else batch.filter(F.col("ts") >= F.lit(wm))
-        stats = batch.agg(
-            F.max("ts").alias("max_ts"),
-            (F.count(F.lit(1)) - F.count(F.when(F.lit(wm).isNull() | (F.col("ts") >= F.lit(wm)), 1))).alias("late"),
-        ).first()
-        self.staged.write(keep.withColumn("day", F.to_date("ts")), batch_id, partition_by=["day"])
-        prev_max = None if wm is None else wm + _minutes(self.lateness)
-        maxes = [m for m in (prev_max, stats["max_ts"]) if m is not None]
-        new_wm = max(maxes) - _minutes(self.lateness) if maxes else None
-        if new_wm is not None:
-            self._emit(batch_id, wm, new_wm)
-        else:
-            self.bars.write(self.spark.createDataFrame([], _BAR), batch_id, partition_by=["date"])
-        self.meta.write(
-            self.spark.createDataFrame([(stats["max_ts"], int(stats["late"] or 0), new_wm)], _BATCH_META), batch_id
-        )
-
-    def _emit(self, batch_id: int, lo, hi) -> None:
-        staged = self.staged.read(before=batch_id + 1)
-        end = F.col("ts") + _minutes(1)
-        bars = minute_bars(staged)
-        cond = end <= F.lit(hi)
-        if lo is not None:
-            cond = cond & (end > F.lit(lo))
-        self.bars.write(bars.filter(cond), batch_id, partition_by=["date"])
+        old = self._watermark_before(batch_id)
+        late = F.lit(False) if old is None else _minute_end() <= F.lit(old)
+        stats = batch.agg(F.max("ts").alias("max_ts"), F.count_if(late).alias("late"), F.min(F.when(late, F.col("ts"))).alias("first_late")).first()
+        self.staged.write(batch.withColumn("day", F.to_date("ts")), batch_id, partition_by=["day"])
+        reached = [t for t in (None if old is None else old + _minutes(self.lateness), stats["max_ts"]) if t is not None]
+        new = max(reached) - _minutes(self.lateness) if reached else None
+        finished = self._ticks(batch_id, old, new)
+        if stats["late"]:
+            minutes = batch.filter(late).select("symbol", F.date_trunc("minute", "ts").alias("_minute")).distinct()
+            again = self._ticks(batch_id, stats["first_late"] - _minutes(1), old)
+            again = again.withColumn("_minute", F.date_trunc("minute", "ts")).join(minutes, ["symbol", "_minute"], "left_semi").drop("_minute")
+            finished = finished.unionByName(again)
+        self.bars.write(minute_bars(finished), batch_id, partition_by=["date"])
+        self.meta.write(self.spark.createDataFrame([(stats["max_ts"], int(stats["late"]), new)], _BATCH_META), batch_id)
+
+    def _ticks(self, batch_id: int, after, until) -> DataFrame:
+        """Ticks up to a batch whose minute ends after one time and not after another."""
+        ticks = self.staged.read(before=batch_id + 1)
+        if after is not None:
+            ticks = ticks.filter((F.col("day") >= F.lit((after - _minutes(1)).date())) & (_minute_end() > F.lit(after)))
+        if until is not None:
+            ticks = ticks.filter((F.col("day") <= F.lit(until.date())) & (_minute_end() <= F.lit(until)))
+        return ticks.select(*[f.name for f in TICKS_SCHEMA.fields])
 
     def run(self, ticks_path: str, max_files_per_trigger: int | None = None) -> None:
         stream = file_stream(self.spark, ticks_path, TICKS_SCHEMA, max_files_per_trigger)
         run_available(stream, self.handle, os.path.join(self.root, "checkpoint"))
 
     def drain(self) -> None:
-        """Appends every bar not yet final, once the input is exhausted."""
+        """Write the bars that the watermark hasn't reached, once the input is exhausted."""
         ids = self.meta.batch_ids()
-        if not ids:
-            return
-        last = ids[-1]
-        wm = self.meta.read().filter(F.col("batch") == last).first()["watermark"]
-        flush_id = 10 ** 11  # a batch id above any real one
-        if flush_id not in self.bars.batch_ids():
-            self._flush(last, wm, flush_id)
-
-    def _flush(self, last: int, wm, flush_id: int) -> None:
-        staged = self.staged.read(before=last + 1)
-        bars = minute_bars(staged)
-        if wm is not None:
-            bars = bars.filter(F.col("ts") + _minutes(1) > F.lit(wm))
-        self.bars.write(bars, flush_id, partition_by=["date"])
+        if ids:
+            watermark = self._watermark_before(ids[-1] + 1)
+            if watermark is not None:
+                self.unfinished.write(minute_bars(self._ticks(ids[-1], watermark, None)), ids[-1], partition_by=["date"])
 
     def table(self) -> DataFrame:
-        return self.bars.read().drop("batch")
+        """Every bar once: its latest version, and after ``drain`` the unfinished ones."""
+        names = [f.name for f in _BAR.fields if f.name not in ("symbol", "ts")]
+        latest = self.bars.read().groupBy("symbol", "ts").agg(F.max_by(F.struct(*names), "batch").alias("bar")).select("symbol", "ts", "bar.*")
+        last = max(self.meta.batch_ids(), default=-1)
+        return latest.unionByName(self.unfinished.read().filter(F.col("batch") == F.lit(last)).select("symbol", "ts", *names))
 
     def late_counts(self) -> DataFrame:
+        """Per batch: ticks that came after their bar was written, and the watermark."""
         return self.meta.read().select("batch", "late", "watermark")
 
 
+def _minute_end():
+    return F.date_trunc("minute", "ts") + F.expr("interval 1 minute")
+
+
 def _minutes(n: int):
     import datetime as dt
 

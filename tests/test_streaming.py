@@ -74,6 +74,19 @@ def test_tick_bars_equal_batch_bars(spark, tiny_dir):
     pd.testing.assert_frame_equal(got, exp, check_dtype=False)
 
 
+def test_tick_bars_built_in_several_runs_hold_every_tick_once(spark, tiny_dir):
+    ticks = pq.read_table(os.path.join(tiny_dir, "ticks.parquet"))
+    late = np.arange(ticks.num_rows) % 50 == 7  # these arrive after all others
+    src = _split_files(pa.concat_tables([ticks.filter(pa.array(~late)), ticks.filter(pa.array(late))]), 4)
+    arrived, root = tempfile.mkdtemp(prefix="stream-part-"), tempfile.mkdtemp()
+    for file in sorted(os.listdir(src)):
+        os.link(os.path.join(src, file), os.path.join(arrived, file))
+        got = _frame(ingest.tick_bar_build(spark, arrived, root))
+        exp = _frame(ohlc_from_ticks(spark.read.parquet(arrived), 1).drop("interval_minutes"))
+        pd.testing.assert_frame_equal(got, exp, check_dtype=False)
+    assert ingest.TickBars(spark, root).late_counts().agg(F.sum("late")).first()[0] > 0
+
+
 def test_live_stream_equals_batch(spark, tiny_dir, polls):
     votes = class_votes(clean_scores(spark.read.parquet(os.path.join(tiny_dir, "model_scores.parquet"))))
     weights = parse_weight_files(spark.read.parquet(os.path.join(tiny_dir, "weight_files.parquet")))
