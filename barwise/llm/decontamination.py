@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from barwise.llm import tables
 from barwise.llm.array_sums import array_parts, summed
-from barwise.llm.words import split_words, text_runs
+from barwise.llm.words import Words, split_words, text_runs
 
 SLOTS = 1 << 18
-WINDOW, STEP = 32, 16
+STEP = 16
+WINDOW = 2 * STEP
 RANK = 256
 MIN_COSINE = 0.2
 #: Share of an item's words that must occur in order: alone, or with the answer.
@@ -32,6 +33,7 @@ VERBATIM, PARAPHRASE = 0.75, 0.5
 #: Without a column ``answer``, the last words of an item count as its answer.
 ANSWER_WORDS = 5
 _SLOT = np.uint64(SLOTS - 1)
+_BLOCKS = 1024
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -45,8 +47,9 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         counts[SLOTS] += batch.num_rows
         for run in text_runs(batch.column("text")):
             words = split_words(run)
-            pairs = np.unique(words.text * SLOTS + _slots(words.hash))
-            np.add.at(counts, pairs % SLOTS, 1)
+            pairs = np.sort(words.text * SLOTS + _slots(words.hash))
+            pairs = pairs[np.flatnonzero(np.diff(pairs, prepend=-1))]
+            np.add.at(counts, pairs % SLOTS, np.int32(1))
     yield array_parts(counts)
 
 
@@ -100,6 +103,13 @@ class BenchmarkIndex:
     column: np.ndarray
     axes: np.ndarray  # matrix column x axis; a last row of zeros for other words
 
+    def may_share(self, item: int, region: np.ndarray, share: float) -> bool:
+        """Whether enough of an item's words occur in a region at all, in any order."""
+        here = np.zeros(len(self.axes), bool)
+        here[self.column[_slots(region)]] = True
+        own = self.column[_slots(self.words[item])]
+        return np.count_nonzero(here[own]) >= share * len(own)
+
 
 def build_index(benchmark: DataFrame, docs: DataFrame) -> BenchmarkIndex | None:
     """Index of a benchmark table (item_id, text and, if there is one, answer).
@@ -146,26 +156,37 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def _candidates(index: BenchmarkIndex, hashes: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """Windows of a text (their first word), similar items and the cosines."""
-    slot = _slots(hashes)
-    weight = index.idf[slot]
-    column = index.column[slot]
-    start = np.arange(0, max(1, len(hashes) - WINDOW + STEP), STEP)
-    stop = np.minimum(start + WINDOW, len(hashes))
-    square = np.concatenate([[0], np.cumsum(weight**2)])
-    shared = np.concatenate([[0], np.cumsum(np.where(column >= 0, weight**2, 0))])
-    length = square[stop] - square[start]
-    # The part of a window outside the benchmark's words only lowers the cosine.
-    open_ = np.flatnonzero(shared[stop] - shared[start] >= MIN_COSINE**2 * length)
-    for few in np.array_split(open_, -(-len(open_) // 256)) if len(open_) else []:
-        place = start[few, None] + np.arange(WINDOW)
-        inside = place < stop[few, None]
-        place = np.minimum(place, len(hashes) - 1)
-        vectors = np.einsum("nwk,nw->nk", index.axes[column[place]], np.where(inside & (column[place] >= 0), weight[place], 0).astype(np.float32))
-        cosine = vectors @ index.latent.T / np.sqrt(length[few, None])
+def _candidates(index: BenchmarkIndex, words: Words) -> Iterator[tuple[int, int, int, float]]:
+    """Windows of a run's texts that resemble an item: text, first word, item and cosine.
+
+    Texts are cut into blocks of ``STEP`` words; a window is a block and the
+    next one of the same text.
+    """
+    size = np.diff(words.first)
+    blocks = -(-size // STEP)
+    text = np.repeat(np.arange(len(size)), blocks)
+    start = words.first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * STEP
+    slot = _slots(words.hash)
+    for a in range(0, len(start), _BLOCKS):
+        b = min(a + _BLOCKS + 1, len(start))  # one more, for the last window
+        first = start[a]
+        part = slice(first, start[b] if b < len(start) else len(slot))
+        weight, column, begin = index.idf[slot[part]], index.column[slot[part]], start[a:b] - first
+        length = np.add.reduceat(weight**2, begin)
+        known = np.flatnonzero(column >= 0)
+        rows = index.axes[column[known]] * weight[known, None].astype(np.float32)
+        at = np.searchsorted(known, begin)
+        full = np.diff(np.append(at, len(known))) > 0
+        vectors = np.zeros((b - a, rows.shape[1]), np.float32)
+        if full.any():
+            vectors[full] = np.add.reduceat(rows, at[full])
+        joined = text[a : b - 1] == text[a + 1 : b]
+        vectors[:-1][joined] += vectors[1:][joined]
+        length[:-1][joined] += length[1:][joined]
+        own = min(_BLOCKS, b - a)
+        cosine = vectors[:own] @ index.latent.T / np.sqrt(length[:own, None])
         for n, item in zip(*np.nonzero(cosine >= MIN_COSINE)):
-            yield int(start[few[n]]), int(item), float(cosine[n, item])
+            yield int(text[a + n]), int(start[a + n]), int(item), float(cosine[n, item])
 
 
 def _search(index: BenchmarkIndex):
@@ -174,18 +195,20 @@ def _search(index: BenchmarkIndex):
             doc_ids, found = batch.column("doc_id").to_pylist(), []
             for run in text_runs(batch.column("text")):
                 words = split_words(run)
-                for t, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-                    best: dict[int, tuple] = {}
-                    for start, item, cosine in _candidates(index, words.hash[a:b]) if b > a else ():
-                        own = index.words[item]
-                        region = words.hash[max(a, a + start - len(own)) : min(b, a + start + WINDOW + len(own))]
-                        share = common_subsequence(own, region) / len(own)
-                        if share < PARAPHRASE or (item in best and best[item][1] >= share):
-                            continue
-                        answered = common_subsequence(index.answers[item], region) == len(index.answers[item])
-                        if share >= VERBATIM or answered:
-                            best[item] = (cosine, share, answered, start)
-                    found += [(doc_ids[run.first + t], int(index.item_id[item]), *values) for item, values in best.items()]
+                best: dict[tuple[int, int], tuple] = {}
+                for text, start, item, cosine in _candidates(index, words):
+                    own, key = index.words[item], (text, item)
+                    first, last = words.first[text], words.first[text + 1]
+                    region = words.hash[max(first, start - len(own)) : min(last, start + WINDOW + len(own))]
+                    if not index.may_share(item, region, PARAPHRASE):
+                        continue
+                    share = common_subsequence(own, region) / len(own)
+                    if share < PARAPHRASE or (key in best and best[key][1] >= share):
+                        continue
+                    answered = common_subsequence(index.answers[item], region) == len(index.answers[item])
+                    if share >= VERBATIM or answered:
+                        best[key] = (cosine, share, answered, int(start - first))
+                found += [(doc_ids[run.first + text], int(index.item_id[item]), *values) for (text, item), values in best.items()]
             columns = list(zip(*found)) or [()] * 6
             types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "item_id", "cosine", "shared_order", "answered", "word"])
