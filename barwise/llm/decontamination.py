@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from barwise.llm import tables
 from barwise.llm.array_sums import array_parts, summed
-from barwise.llm.words import Words, split_words, text_runs
+from barwise.llm.words import Words, fold_latin, split_words, text_runs
 
 SLOTS = 1 << 18
 STEP = 16
@@ -46,7 +46,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         counts[SLOTS] += batch.num_rows
         for run in text_runs(batch.column("text")):
-            words = split_words(run)
+            words = split_words(fold_latin(run))
             pairs = np.sort(words.text * SLOTS + _slots(words.hash))
             pairs = pairs[np.flatnonzero(np.diff(pairs, prepend=-1))]
             np.add.at(counts, pairs % SLOTS, np.int32(1))
@@ -74,7 +74,7 @@ def latent_axes(passages: DataFrame, idf: np.ndarray, column: np.ndarray, rank:
             total = np.zeros_like(basis)
             for batch in batches:
                 for run in text_runs(batch.column("text")):
-                    words = split_words(run)
+                    words = split_words(fold_latin(run))
                     for a, b in zip(words.first[:-1], words.first[1:]):
                         slot = _slots(words.hash[a:b])
                         row = np.bincount(column[slot], idf[slot], width)
@@ -122,7 +122,7 @@ def build_index(benchmark: DataFrame, docs: DataFrame) -> BenchmarkIndex | None:
     hashes, answers = [], []
     for name, out in (("text", hashes), ("answer", answers)):
         for run in text_runs(pa.array(items[name].tolist(), pa.string())):
-            words = split_words(run)
+            words = split_words(fold_latin(run))
             out += [words.hash[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
     keep = [i for i, words in enumerate(hashes) if len(words)]
     if not keep:
@@ -194,7 +194,7 @@ def _search(index: BenchmarkIndex):
         for batch in batches:
             doc_ids, found = batch.column("doc_id").to_pylist(), []
             for run in text_runs(batch.column("text")):
-                words = split_words(run)
+                words = split_words(fold_latin(run))
                 best: dict[tuple[int, int], tuple] = {}
                 for text, start, item, cosine in _candidates(index, words):
                     own, key = index.words[item], (text, item)

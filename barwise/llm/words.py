@@ -92,6 +92,15 @@ def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[TextRun]
         at = stop
 
 
+def fold_latin(run: TextRun) -> TextRun:
+    """The same texts with accented Latin capitals (À to Þ) in lower case."""
+    data = run.data.copy()
+    at = np.flatnonzero(data[:-1] == 0xC3) + 1
+    capital = (data[at] <= 0x9E) & (data[at] != 0x97)
+    data[at[capital]] += 0x20
+    return TextRun(run.first, data, run.offsets)
+
+
 def _before_punctuation(data: np.ndarray) -> np.ndarray:
     """Positions where ASCII punctuation follows an ASCII letter or digit."""
     return np.flatnonzero(_PUNCTUATION[data[1:]] & _ALNUM[data[:-1]]) + 1
