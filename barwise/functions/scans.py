@@ -37,7 +37,7 @@ class SeriesLayout:
     ``chunk_seconds``: length of the time slices used by running scans.
     """
 
-    block_rows: int = 500_000
+    block_rows: int = 50_000
     chunk_seconds: int = 86_400
 
 
