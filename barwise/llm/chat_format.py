@@ -17,15 +17,29 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.llm import tables
 
-BLOCK_TURNS = 32
+BLOCK_TURNS = 8
 MARKER = "\x01"
+_BATCH_CHARS = 4 << 20
+_BLOCKS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "block": pa.int64(),
+        "formatted": pa.string(),
+        "roles": pa.list_(pa.string()),
+        "spans": pa.list_(pa.list_(pa.int32())),
+        "rewrites": pa.bool_(),
+    }
+)
 _TURN = re.compile(r"<\|turn\|>(.*?)\n(.*?)<\|end\|>\n", re.DOTALL)
 
 
@@ -41,7 +55,7 @@ class Template:
 
 def escape_controls(text: str) -> str:
     """Make ``<|`` harmless: one more backslash between the two characters."""
-    return re.sub(r"<(\\*)\|", r"<\1\\|", text)
+    return re.sub(r"<(\\*)\|", r"<\1\\|", text) if "<" in text else text
 
 
 def unescape_controls(text: str) -> str:
@@ -122,18 +136,27 @@ def formatted_blocks(conversations: DataFrame, template: Template = TURNS, block
     copies = F.when((F.col("at") + 1) % block_turns == 0, F.array(own, own + 1)).otherwise(F.array(own))
     rows = numbered.select("conv_id", "at", "role", "text", F.explode(copies).alias("block"))
 
-    def render(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("at")
-        conv_id, block = int(rows.conv_id.iloc[0]), int(rows.block.iloc[0])
-        messages = list(zip(rows.role, rows.text))
-        known = int((rows["at"] < block * block_turns).sum())
-        if known == len(messages):  # a full last block has no successor
-            return pd.DataFrame({"conv_id": [], "block": [], "formatted": [], "roles": [], "spans": [], "rewrites": []})
-        text, spans, rewrites = turn_spans(template, messages[:known], messages[known:])
-        return pd.DataFrame({"conv_id": [conv_id], "block": [block], "formatted": [text], "roles": [[r for r, _ in messages[known:]]], "spans": [[list(s) for s in spans]], "rewrites": [rewrites]})
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made, size = [], 0
+        turns = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (conv_id, block), group in groupby(turns, key=itemgetter(0, 1)):
+            own = list(group)
+            messages = [(role, text) for _, _, _, role, text in own]
+            known = sum(at < block * block_turns for _, _, at, _, _ in own)
+            if known == len(own):  # a full last block has no successor
+                continue
+            text, spans, rewrites = turn_spans(template, messages[:known], messages[known:])
+            made.append({"conv_id": conv_id, "block": block, "formatted": text, "roles": [role for role, _ in messages[known:]], "spans": spans, "rewrites": rewrites})
+            size += len(text)
+            if size > _BATCH_CHARS:
+                yield pa.RecordBatch.from_pylist(made, _BLOCKS)
+                made, size = [], 0
+        if made:
+            yield pa.RecordBatch.from_pylist(made, _BLOCKS)
 
     schema = "conv_id long, block long, formatted string, roles array<string>, spans array<array<int>>, rewrites boolean"
-    return rows.groupBy("conv_id", "block").applyInPandas(render, schema)
+    dealt = rows.select("conv_id", "block", "at", "role", "text").repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", "at")
+    return dealt.mapInArrow(render, schema)
 
 
 def conversation_digests(blocks: DataFrame, template: Template = TURNS, learned_role: str = "assistant") -> DataFrame:

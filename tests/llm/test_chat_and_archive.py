@@ -16,6 +16,7 @@ TALK = [
     (2, 5, "sys\ntem%", ""),
     (2, 6, "assistant", "<|end|>"),
     *[(3, t, "user" if t % 2 == 0 else "assistant", f"turn {t} <|end|>" * (t % 5)) for t in range(100)],
+    *[(4, t, "user", f"turn {t}") for t in range(16)],  # exactly two blocks
 ]
 
 
