@@ -26,10 +26,10 @@ TRAINING_SET_SCHEMA = StructType(
 
 def write_training_set(ds: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Stores a training set partitioned by preset, zstd-compressed; rows of
-    a symbol stay together in time order within each file."""
+    a symbol and day stay together in time order."""
     (
         ds.select([F.col(f.name).cast(f.dataType) for f in TRAINING_SET_SCHEMA.fields])
-        .repartition("preset", "symbol")
+        .repartition("preset", "symbol", F.to_date("ts"))
         .sortWithinPartitions("symbol", "ts")
         .write.mode(mode)
         .option("compression", "zstd")
