@@ -1,11 +1,13 @@
 """Find benchmark passages in documents by latent semantic retrieval.
 
 Passages are TF-IDF vectors over hashed words, weighted by how many documents
-of the whole corpus hold each word. A randomised SVD of the benchmark's passages
-gives a latent space. Every window of every document is projected into it, and
-benchmark items with a high cosine become candidates. A candidate counts as a
-leak when the item's words occur there in order, or most of them do and the
-item's answer as well, so that reworded copies are found too.
+of the whole corpus hold each word. The benchmark is split into groups of items,
+and a randomised SVD of each group's passages gives it a latent space with an
+axis for every item, so that no item fades as the benchmark grows. Every window
+of every document is projected into all of these spaces, and benchmark items
+with a high cosine become candidates. A candidate counts as a leak when the
+item's words occur there in order, or most of them do and the item's answer as
+well, so that reworded copies are found too.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from barwise.llm.words import Words, fold_latin, split_words, text_runs
 SLOTS = 1 << 18
 STEP = 16
 WINDOW = 2 * STEP
-RANK = 256
+#: Benchmark items that share a latent space.
+GROUP_ITEMS = 200
 MIN_COSINE = 0.2
 #: Share of an item's words that must occur in order: alone, or with the answer.
 VERBATIM, PARAPHRASE = 0.75, 0.5
@@ -59,53 +62,54 @@ def inverse_document_frequency(docs: DataFrame) -> np.ndarray:
     return np.log((counts[SLOTS] + 1) / (counts[:SLOTS] + 1)) + 0.01
 
 
-def latent_axes(passages: DataFrame, idf: np.ndarray, column: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Leading right singular vectors of the TF-IDF matrix of ``passages``.
+def latent_axes(rows: np.ndarray) -> np.ndarray:
+    """Right singular vectors of a TF-IDF matrix (passage x column), one for each
+    independent passage.
 
-    ``column`` maps word slots to matrix columns (-1: none). Random directions
-    are multiplied with the matrix and its transpose twice, each time summed
-    over the tasks that hold the passages.
+    Random directions are multiplied with the matrix and its transpose twice.
     """
-    width = int(column.max()) + 1
-    rank = min(rank, width)
-
-    def product(basis: np.ndarray) -> np.ndarray:
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(basis)
-            for batch in batches:
-                for run in text_runs(batch.column("text")):
-                    words = split_words(fold_latin(run))
-                    for a, b in zip(words.first[:-1], words.first[1:]):
-                        slot = _slots(words.hash[a:b])
-                        row = np.bincount(column[slot], idf[slot], width)
-                        total += np.outer(row, row @ basis)
-            yield array_parts(total)
-
-        return summed(passages.select("text").mapInArrow(multiply, "part int, bits binary"), basis.shape, "float64", "float64")
-
-    basis = np.random.default_rng(5).standard_normal((width, min(width, rank + 16)))
+    basis = np.random.default_rng(5).standard_normal((rows.shape[1], min(rows.shape[1], len(rows) + 16)))
     for _ in range(2):
-        basis, _ = np.linalg.qr(product(basis))
-    values, vectors = np.linalg.eigh(basis.T @ product(basis))
-    order = np.argsort(-values)[:rank]
-    return (basis @ vectors[:, order[values[order] > 1e-9 * values.max()]]).astype(np.float32)
+        basis, _ = np.linalg.qr(rows.T @ (rows @ basis))
+    part = rows @ basis
+    values, vectors = np.linalg.eigh(part.T @ part)
+    return (basis @ vectors[:, values > 1e-9 * values.max()]).astype(np.float32)
+
+
+@dataclass
+class ItemGroup:
+    """Consecutive benchmark items in a latent space of their own."""
+
+    first: int
+    latent: np.ndarray  # item x axis, each row divided by the length of its TF-IDF vector
+    row: np.ndarray  # row of ``axes`` for each matrix column; -1: not in this group
+    axes: np.ndarray
+
+
+def item_group(first: int, columns: list[np.ndarray], weight: np.ndarray) -> ItemGroup:
+    """Latent space of items, given as the matrix columns of their words."""
+    used = np.unique(np.concatenate(columns))
+    row = np.full(len(weight), -1, np.int32)
+    row[used] = np.arange(len(used))
+    rows = np.stack([np.bincount(row[c], weight[c], len(used)) for c in columns])
+    axes = latent_axes(rows)
+    return ItemGroup(first, (rows @ axes / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32), row, axes)
 
 
 @dataclass
 class BenchmarkIndex:
-    """Benchmark items in the latent space, with their words for the final check."""
+    """Benchmark items in their latent spaces, with their words for the final check."""
 
     item_id: np.ndarray
     words: list[np.ndarray]
     answers: list[np.ndarray]
-    latent: np.ndarray  # item x axis, each row divided by the length of its TF-IDF vector
+    groups: list[ItemGroup]
     idf: np.ndarray
-    column: np.ndarray
-    axes: np.ndarray  # matrix column x axis; a last row of zeros for other words
+    column: np.ndarray  # matrix column of each word slot; -1: in no item
 
     def may_share(self, item: int, region: np.ndarray, share: float) -> bool:
         """Whether enough of an item's words occur in a region at all, in any order."""
-        here = np.zeros(len(self.axes), bool)
+        here = np.zeros(len(self.groups[0].row) + 1, bool)
         here[self.column[_slots(region)]] = True
         own = self.column[_slots(self.words[item])]
         return np.count_nonzero(here[own]) >= share * len(own)
@@ -114,8 +118,8 @@ class BenchmarkIndex:
 def build_index(benchmark: DataFrame, docs: DataFrame) -> BenchmarkIndex | None:
     """Index of a benchmark table (item_id, text and, if there is one, answer).
 
-    The table is a fixed set of questions that doesn't grow with the corpus.
-    Items without words are left out; None if no item is left.
+    Every task gets the index, which grows with the number of items. Items
+    without words are left out; None if no item is left.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", "text", answer.alias("answer")).where("item_id is not null").distinct().toPandas()
@@ -132,11 +136,10 @@ def build_index(benchmark: DataFrame, docs: DataFrame) -> BenchmarkIndex | None:
     used = np.unique(_slots(np.concatenate(words)))
     column = np.full(SLOTS, -1)
     column[used] = np.arange(len(used))
-    axes = latent_axes(benchmark.where(F.trim(F.coalesce("text", F.lit(""))) != ""), idf, column)
-    rows = np.stack([np.bincount(column[_slots(w)], idf[_slots(w)], len(used)) for w in words])
-    latent = (rows @ axes / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
+    columns = [column[_slots(w)] for w in words]
+    groups = [item_group(a, columns[a : a + GROUP_ITEMS], idf[used]) for a in range(0, len(words), GROUP_ITEMS)]
     final = [answers[i] if len(answers[i]) else hashes[i][-ANSWER_WORDS:] for i in keep]
-    return BenchmarkIndex(items["item_id"].to_numpy()[keep], words, final, latent, idf, column, np.vstack([axes, np.zeros((1, axes.shape[1]), np.float32)]))
+    return BenchmarkIndex(items["item_id"].to_numpy()[keep], words, final, groups, idf, column)
 
 
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
@@ -173,20 +176,23 @@ def _candidates(index: BenchmarkIndex, words: Words) -> Iterator[tuple[int, int,
         part = slice(first, start[b] if b < len(start) else len(slot))
         weight, column, begin = index.idf[slot[part]], index.column[slot[part]], start[a:b] - first
         length = np.add.reduceat(weight**2, begin)
-        known = np.flatnonzero(column >= 0)
-        rows = index.axes[column[known]] * weight[known, None].astype(np.float32)
-        at = np.searchsorted(known, begin)
-        full = np.diff(np.append(at, len(known))) > 0
-        vectors = np.zeros((b - a, rows.shape[1]), np.float32)
-        if full.any():
-            vectors[full] = np.add.reduceat(rows, at[full])
         joined = text[a : b - 1] == text[a + 1 : b]
-        vectors[:-1][joined] += vectors[1:][joined]
         length[:-1][joined] += length[1:][joined]
         own = min(_BLOCKS, b - a)
-        cosine = vectors[:own] @ index.latent.T / np.sqrt(length[:own, None])
-        for n, item in zip(*np.nonzero(cosine >= MIN_COSINE)):
-            yield int(text[a + n]), int(start[a + n]), int(item), float(cosine[n, item])
+        shared = np.flatnonzero(column >= 0)
+        for group in index.groups:
+            row = group.row[column[shared]]
+            known, row = shared[row >= 0], row[row >= 0]
+            rows = group.axes[row] * weight[known, None].astype(np.float32)
+            at = np.searchsorted(known, begin)
+            full = np.diff(np.append(at, len(known))) > 0
+            vectors = np.zeros((b - a, rows.shape[1]), np.float32)
+            if full.any():
+                vectors[full] = np.add.reduceat(rows, at[full])
+            vectors[:-1][joined] += vectors[1:][joined]
+            cosine = vectors[:own] @ group.latent.T / np.sqrt(length[:own, None])
+            for n, item in zip(*np.nonzero(cosine >= MIN_COSINE)):
+                yield int(text[a + n]), int(start[a + n]), group.first + int(item), float(cosine[n, item])
 
 
 def _search(index: BenchmarkIndex):

@@ -3,13 +3,14 @@
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
-from corpus import WORD, documents, empty, lower
+from corpus import WORD, documents, empty, lower, sentence
 from pyspark.sql import functions as F
 
 from barwise.llm import decontamination, language, near_duplicates, packing, personal_data, quality, tables, text_scores, token_store
@@ -171,6 +172,15 @@ def test_leaks_are_found_when_reworded(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1001, 7), (1002, 7)}
 
 
+def test_every_item_of_a_large_benchmark_is_found(spark):
+    rng = random.Random(11)
+    items = [(i, sentence(rng, "en", rng.randint(15, 30))) for i in range(2000)]
+    leaks = [(i, f"{sentence(rng, 'en', 40)} {item} {sentence(rng, 'en', 40)}") for i, item in items]
+    benchmark, docs = spark.createDataFrame(items, "item_id long, text string"), spark.createDataFrame(leaks, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(i, i) for i, _ in items}
+
+
 def test_common_subsequence_equals_the_table_method():
     rng = np.random.default_rng(1)
     for _ in range(50):
