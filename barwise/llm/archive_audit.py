@@ -2,8 +2,9 @@
 
 An archive is a set of files; each file is a sequence of WARC records with known
 offsets. The hashes of neighbouring records are hashed together, sixteen at a
-time, up to one root for the archive. Copies with equal roots are equal. Where
-roots differ, only the branches that differ are followed down to the records.
+time, up to one root for the archive. Records that only one copy has are part of
+its tree, so copies with equal roots are equal. Where roots differ, only the
+branches that differ are followed down to the records.
 """
 
 from __future__ import annotations
@@ -57,17 +58,23 @@ def _parents(nodes: DataFrame, file: Column, at: Column) -> DataFrame:
     return nodes.groupBy(file.alias("up_file"), at.alias("up_at")).agg(F.sha2(joined, 256).alias("hash")).select(F.col("up_file").alias("file"), F.col("up_at").alias("at"), "hash")
 
 
-def hash_tree(leaves: DataFrame, files: int) -> list[DataFrame]:
+def _levels_above(nodes: int) -> int:
+    """How many levels join so many nodes into one."""
+    levels = 0
+    while nodes > 1:
+        nodes, levels = -(-nodes // CHILDREN), levels + 1
+    return levels
+
+
+def hash_tree(leaves: DataFrame, files: int, file_levels: int) -> list[DataFrame]:
     """Levels of the tree from the records up to the archive's root.
 
-    Each file has its own subtree of three levels above its records; above
-    those, files are joined in groups of sixteen.
+    Each file has its own subtree of ``file_levels`` levels above its records;
+    above those, files are joined in groups of sixteen.
     """
     levels = [tables.stored(leaves, "tree")]
-    inside = RECORDS_PER_FILE * 2  # files vary in size
-    while inside > 1:
+    for _ in range(file_levels):
         levels.append(tables.stored(_parents(levels[-1], F.col("file"), F.expr(f"at div {CHILDREN}")), "tree"))
-        inside = -(-inside // CHILDREN)
     while files > 1:
         levels.append(tables.stored(_parents(levels[-1], F.expr(f"file div {CHILDREN}"), F.lit(0).cast("long")), "tree"))
         files = -(-files // CHILDREN)
@@ -83,18 +90,21 @@ def _differing(one: DataFrame, other: DataFrame) -> DataFrame:
 def damaged_records(original: DataFrame, copy: DataFrame) -> DataFrame:
     """Records of ``copy`` that differ from ``original`` (both as from ``warc_records``).
 
-    Returns file, offset, length, page_id and damage: ``changed`` or
-    ``missing``. Bytes outside the original's ranges are not looked at. Equal
-    copies, and an empty original, give no rows.
+    Returns file, offset, length, page_id and damage: ``changed``, ``missing``
+    or, for a record at a place where the original has none, ``extra``. A record
+    that moved is missing at its old place and extra at the new one. Equal
+    copies give no rows.
     """
     tables.prepare(original.sparkSession)
     place = F.row_number().over(Window.partitionBy("file").orderBy("offset")).cast("long") - 1
-    index = tables.stored(original.select("file", "offset", "length", "page_id", place.alias("at")), "archive-index")
-    files = (index.agg(F.max("file")).first()[0] or 0) + 1
-    trees = [hash_tree(record_leaves(records, index), files) for records in (original, copy)]
+    extra = copy.join(original.select("file", "offset"), ["file", "offset"], "left_anti")
+    ranges = original.select("file", "offset", "length", "page_id").union(extra.select("file", "offset", "length", "page_id"))
+    index = tables.stored(ranges.withColumn("at", place), "archive-index")
+    last_file, last_place = index.agg(F.max("file"), F.max("at")).first()
+    file_levels = _levels_above((last_place or 0) + 1)
+    trees = [hash_tree(record_leaves(records, index), (last_file or 0) + 1, file_levels) for records in (original, copy)]
     top = len(trees[0]) - 1
     wrong = _differing(trees[0][top], trees[1][top])
-    file_levels = next(k for k in range(top + 1) if CHILDREN**k >= 2 * RECORDS_PER_FILE)
     for level in range(top - 1, -1, -1):
         if level >= file_levels:
             parent = (F.expr(f"file div {CHILDREN}"), F.lit(0).cast("long"))
@@ -106,5 +116,5 @@ def damaged_records(original: DataFrame, copy: DataFrame) -> DataFrame:
             for tree in trees
         )
         wrong = _differing(one, other)
-    damage = F.when(F.col("found").isNull(), "missing").otherwise("changed")
+    damage = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("changed")
     return wrong.join(index, ["file", "at"]).select("file", "offset", "length", "page_id", damage.alias("damage"))

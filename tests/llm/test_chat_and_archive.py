@@ -54,3 +54,15 @@ def test_audit_finds_exactly_the_damage(spark):
     found = {(r.page_id, r.damage) for r in archive_audit.damaged_records(records, copy).collect()}
     assert found == {(17, "missing"), (5, "changed"), (2999, "changed")}
     assert archive_audit.damaged_records(records.where("false"), records.where("false")).count() == 0
+
+
+def test_audit_finds_records_that_only_the_copy_has(spark):
+    rows = [(i, f"http://example.com/{i}", "<p>x</p>") for i in range(2000)]
+    records = archive_audit.warc_records(spark.createDataFrame(rows, "page_id long, url string, html string")).cache()
+    # Made-up records: inserted between two others, appended to a file, and in a file of their own.
+    places = {7: (F.col("file"), F.col("offset") + 1), 8: (F.col("file"), F.col("offset") + 10**9), 9: (F.lit(40).cast("long"), F.col("offset"))}
+    copy = records
+    for page_id, (file, offset) in places.items():
+        copy = copy.union(records.where(F.col("page_id") == page_id).withColumns({"file": file, "offset": offset, "page_id": F.lit(-page_id).cast("long")}))
+    assert {(r.page_id, r.damage) for r in archive_audit.damaged_records(records, copy).collect()} == {(-7, "extra"), (-8, "extra"), (-9, "extra")}
+    assert archive_audit.damaged_records(records.where("false"), records).count() == 2000
