@@ -6,9 +6,10 @@ its last turn. A template that changes earlier output is detected, and the
 changed part then belongs to the turn that changed it. Inside a turn's span, its
 text is located by rendering the turn again with a marker character as its text.
 
-A long conversation is rendered in blocks of turns, each after the turn before
-it, so no task renders more than a block. That is exact for templates whose
-output for a turn depends on the turn and the one before.
+A template may look at all turns of a conversation, so a conversation is rendered
+as a whole. Only a template that declares its turns ``local`` gets long
+conversations in blocks of turns, each after the turn before it, so that no task
+renders more than a block.
 """
 
 from __future__ import annotations
@@ -46,11 +47,14 @@ _TURN = re.compile(r"<\|turn\|>(.*?)\n(.*?)<\|end\|>\n", re.DOTALL)
 @dataclass(frozen=True)
 class Template:
     """``render`` turns a list of (role, text) into one string; ``escape`` and
-    ``unescape`` are what it does to control strings inside a text, and undoes."""
+    ``unescape`` are what it does to control strings inside a text, and undoes.
+    ``local`` promises that the output for a turn depends on nothing but that turn
+    and the one before."""
 
     render: Callable[[list[tuple[str, str]]], str]
     escape: Callable[[str], str]
     unescape: Callable[[str], str]
+    local: bool = False
 
 
 def escape_controls(text: str) -> str:
@@ -75,7 +79,7 @@ def _unescape_role(role: str) -> str:
     return unescape_controls(role.replace("%0A", "\n").replace("%25", "%"))
 
 
-TURNS = Template(render_turns, escape_controls, unescape_controls)
+TURNS = Template(render_turns, escape_controls, unescape_controls, local=True)
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
@@ -122,6 +126,7 @@ def turn_spans(template: Template, before: list[tuple[str, str]], messages: list
 def formatted_blocks(conversations: DataFrame, template: Template = TURNS, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """Format conversations (conv_id, turn, role, text), a row for each block of turns.
 
+    Unless the turns of ``template`` are local, a conversation is a single block.
     Returns conv_id, block (from 0), formatted, roles, spans (start and end of
     each turn, start and end of its text, in characters of ``formatted``) and
     rewrites. Rows follow ``turn``, nulls first; ties follow role and text, and
@@ -131,9 +136,11 @@ def formatted_blocks(conversations: DataFrame, template: Template = TURNS, block
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     clean = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     numbered = clean.withColumn("at", F.row_number().over(order) - 1)
-    # The turn before a block goes along with it.
-    own = F.expr(f"at div {block_turns}")
-    copies = F.when((F.col("at") + 1) % block_turns == 0, F.array(own, own + 1)).otherwise(F.array(own))
+    if template.local:  # the turn before a block goes along with it
+        own = F.expr(f"at div {block_turns}")
+        copies = F.when((F.col("at") + 1) % block_turns == 0, F.array(own, own + 1)).otherwise(F.array(own))
+    else:
+        copies = F.array(F.lit(0).cast("long"))
     rows = numbered.select("conv_id", "at", "role", "text", F.explode(copies).alias("block"))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

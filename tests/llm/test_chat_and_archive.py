@@ -46,6 +46,21 @@ def test_rewritten_history_is_detected():
     assert not chat_format.turn_spans(TURNS, [], [("a", "one"), ("b", "two")])[2]
 
 
+def test_templates_see_the_whole_conversation(spark):
+    def system_last(messages):
+        """The system prompt goes into the last user turn."""
+        last = max((k for k, (role, _) in enumerate(messages) if role == "user"), default=-1)
+        prompt = "".join(text for role, text in messages if role == "system")
+        return "".join(f"[{role}:{prompt if k == last else ''}{text}]" for k, (role, text) in enumerate(messages) if role != "system")
+
+    # Made-up turns.
+    turns = [("system", "be brief. ")] + [("user" if t % 2 else "assistant", f"turn {t}") for t in range(1, 30)]
+    talk = spark.createDataFrame([(1, t, *turn) for t, turn in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    blocks = chat_format.formatted_blocks(talk, Template(system_last, str, str)).orderBy("block").collect()
+    assert "".join(b.formatted for b in blocks) == system_last(turns)
+    assert [role for b in blocks for role in b.roles] == [role for role, _ in turns]
+
+
 def test_audit_finds_exactly_the_damage(spark):
     rows = [(i, f"http://example.com/{i}", "<p>é</p>" * (i % 9)) for i in range(3000)] + [(5000, None, None)]
     records = archive_audit.warc_records(spark.createDataFrame(rows, "page_id long, url string, html string")).cache()
