@@ -22,8 +22,8 @@ def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates.near_duplicate_components(docs)
+    """Keep the document with the smallest id of each group that shares 80 % of its shingles."""
+    groups = near_duplicates.near_duplicate_components(docs, percent=80)
     return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
 
 

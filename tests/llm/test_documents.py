@@ -210,6 +210,16 @@ def test_empty_tables_give_empty_results(spark):
         assert result.count() == 0
 
 
+def test_pipeline_drops_copies_with_a_few_changes(spark):
+    import corpus_pipeline
+
+    words = [f"word{i}" for i in range(104)]  # 100 shingles; each changed word replaces five
+    near = [f"changed{i}" if i in (30, 60) else w for i, w in enumerate(words)]  # 90 / 110 = 0.82
+    far = [f"other{i}" if i in (20, 50, 80) else w for i, w in enumerate(words)]  # 85 / 115 = 0.74
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate((words, near, far))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()} == {0, 2}
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
     import corpus_pipeline
 
