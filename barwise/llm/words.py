@@ -166,6 +166,25 @@ def spelled(run: TextRun, start: np.ndarray, end: np.ndarray) -> TextRun:
     return out
 
 
+def joined_words(run: TextRun, words: Words, keep: np.ndarray) -> pa.Array:
+    """The kept words of each text, joined by one space."""
+    start, end, text = words.start[keep], words.end[keep], words.text[keep]
+    follows = np.zeros(len(text), np.int64)
+    follows[:-1] = text[1:] == text[:-1]
+    out = gather(np.append(run.data, np.uint8(32)), start, end + follows)
+    out.data[out.offsets[1:][follows > 0] - 1] = 32
+    first = out.offsets[np.searchsorted(text, np.arange(len(run) + 1))]
+    return pa.Array.from_buffers(pa.string(), len(run), [None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(out.data)])
+
+
+def rolled(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words, whatever texts they belong to."""
+    out = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for k in range(size):
+        out = out * np.uint64(0xD6E8FEB86659FD93) + hashes[k : k + len(out)]
+    return out
+
+
 def split_before_spaces(run: TextRun) -> Words:
     """Every text cut where white space follows another character, and where
     punctuation follows a letter or digit.
