@@ -8,6 +8,7 @@ from barwise.operators.signals import class_votes
 from barwise.plans import inputs
 from barwise.session import prepare, table_path, work_dir
 from barwise.streaming import ingest, live
+from barwise.streaming.consensus import ConsensusStream
 
 
 def bar_poll_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,11 @@ def live_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     res = live.live_ledger_stream(spark, table_path(data_dir, "bar_polls"), work_dir(spark, "live_ledger"),
                                   votes, weights)
     return res.events
+
+
+def bus_consensus_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consensus and action at each regime pulse of the streamed message log."""
+    prepare(spark)
+    job = ConsensusStream(spark, work_dir(spark, "bus_consensus"), inputs.weights(spark, data_dir))
+    job.run(table_path(data_dir, "bus_log"))
+    return job.table()

@@ -35,39 +35,62 @@ _ALL_FIELDS = sorted({f for fields in CHANNEL_FIELDS.values() for f in fields})
 _PAYLOAD_SCHEMA = StructType([StructField(f, StringType(), True) for f in _ALL_FIELDS])
 
 
-def _num(field: str) -> Column:
+def number_field(field: str) -> Column:
     return F.col(f"p.{field}").try_cast("double")
 
 
-def _int(field: str) -> Column:
+def integer_field(field: str) -> Column:
     """An integral number (or numeric text); null for fractions and text."""
     d = F.col(f"p.{field}").try_cast("double")
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
-def _bool(field: str) -> Column:
+def flag_field(field: str) -> Column:
     return F.lower(F.col(f"p.{field}")).try_cast("boolean")
 
 
-def _text(field: str) -> Column:
+def text_field(field: str) -> Column:
     return F.col(f"p.{field}")
 
 
+def result_shape() -> Column:
+    """What a result reports: a ledger close, a gateway fill or close, or something else."""
+    status = text_field("status")
+    closed = status.isNull() & number_field("pnl").isNotNull() & text_field("reason").isNotNull()
+    return (
+        F.when(closed, F.lit("ledger_close"))
+        .when(status == "executed", F.lit("fill"))
+        .when(status.isin("closed", "error_close"), F.lit("gateway_close"))
+        .otherwise(F.lit("other"))
+    )
+
+
 def unique_messages(log: DataFrame) -> DataFrame:
     """Each ``msg_id`` once (the logger may write a message twice)."""
     return log.dropDuplicates(["msg_id"])
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether a text is one JSON object with nothing after it."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+    """Whether a text is one JSON object with nothing after it.
+
+    As the only element of an array, the object may be followed by nothing but a
+    bracket of its own. If the text has one, a second element shows whether that
+    bracket closes the array.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    open_ended = ~F.contains(text, F.lit("]")) | (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & open_ended, F.lit(False))
 
 
 def parsed_messages(log: DataFrame) -> DataFrame:
-    """Unique messages with ``valid`` (payload is a JSON object) and ``p``,
-    the payload's fields as text."""
-    return unique_messages(log).select(
+    """Unique messages with their payload (see ``with_payload``)."""
+    return with_payload(unique_messages(log))
+
+
+def with_payload(log: DataFrame) -> DataFrame:
+    """Messages with ``valid`` (payload is a JSON object) and ``p``, the
+    payload's fields as text."""
+    return log.select(
         "msg_id",
         "channel",
         "symbol",
@@ -103,76 +126,72 @@ def channel(log: DataFrame, name: str, parsed: DataFrame | None = None) -> DataF
     common = [
         F.col("msg_id").cast("long").alias("msg_id"),
         F.col("symbol"),
-        parse_ts(_text("ts")).alias("ts"),
-        _text("ts").alias("ts_text"),
+        parse_ts(text_field("ts")).alias("ts"),
+        text_field("ts").alias("ts_text"),
         F.col("received_at"),
     ]
     if name == "market":
         cols = [
-            F.coalesce(_num("close"), F.lit(0.0)).alias("close"),
-            F.coalesce(_num("adx"), F.lit(0.0)).alias("adx"),
-            F.coalesce(_num("rsi"), F.lit(50.0)).alias("rsi"),
-            F.coalesce(_num("atr_rel"), F.lit(0.0)).alias("atr_rel"),
-            _num("close").isNotNull().alias("has_close"),
+            F.coalesce(number_field("close"), F.lit(0.0)).alias("close"),
+            F.coalesce(number_field("adx"), F.lit(0.0)).alias("adx"),
+            F.coalesce(number_field("rsi"), F.lit(50.0)).alias("rsi"),
+            F.coalesce(number_field("atr_rel"), F.lit(0.0)).alias("atr_rel"),
+            number_field("close").isNotNull().alias("has_close"),
         ]
     elif name == "pulse":
         cols = [
-            F.coalesce(_num("close"), F.lit(0.0)).alias("close"),
-            _int("regime_id").alias("regime_id"),
-            F.coalesce(_num("confidence"), F.lit(0.0)).alias("confidence"),
+            F.coalesce(number_field("close"), F.lit(0.0)).alias("close"),
+            integer_field("regime_id").alias("regime_id"),
+            F.coalesce(number_field("confidence"), F.lit(0.0)).alias("confidence"),
         ]
     elif name == "noise":
         cols = [
-            _num("noise_level").alias("noise_level"),
-            F.coalesce(_bool("is_stable"), F.lit(True)).alias("is_stable"),
-            _num("action_potential").alias("action_potential"),
+            number_field("noise_level").alias("noise_level"),
+            F.coalesce(flag_field("is_stable"), F.lit(True)).alias("is_stable"),
+            number_field("action_potential").alias("action_potential"),
         ]
     elif name == "votes":
         cols = [
-            _text("expert_id").alias("expert_id"),
-            F.coalesce(_int("vote"), F.lit(0)).alias("vote"),
-            F.coalesce(_num("confidence"), F.lit(0.0)).alias("confidence"),
-            _text("meta").alias("meta"),
+            text_field("expert_id").alias("expert_id"),
+            F.coalesce(integer_field("vote"), F.lit(0)).alias("vote"),
+            F.coalesce(number_field("confidence"), F.lit(0.0)).alias("confidence"),
+            text_field("meta").alias("meta"),
         ]
     elif name == "state":
         cols = [
-            _int("regime_id").alias("regime_id"),
-            F.coalesce(_num("close"), F.lit(0.0)).alias("close"),
-            _num("consensus").alias("consensus"),
+            integer_field("regime_id").alias("regime_id"),
+            F.coalesce(number_field("close"), F.lit(0.0)).alias("close"),
+            number_field("consensus").alias("consensus"),
         ]
     elif name == "decisions":
         cols = [
-            _text("action").alias("action"),
-            _num("entry_price").alias("entry_price"),
-            _int("regime_id").alias("regime_id"),
-            _num("consensus").alias("consensus"),
-            _text("consensus").alias("consensus_text"),
-            _text("reason").alias("reason"),
+            text_field("action").alias("action"),
+            number_field("entry_price").alias("entry_price"),
+            integer_field("regime_id").alias("regime_id"),
+            number_field("consensus").alias("consensus"),
+            text_field("consensus").alias("consensus_text"),
+            text_field("reason").alias("reason"),
         ]
     elif name == "status":
         cols = [
-            _int("open_orders").alias("open_orders"),
-            _num("floating_pnl").alias("floating_pnl"),
-            _num("daily_pnl").alias("daily_pnl"),
-            _num("total_pnl").alias("total_pnl"),
+            integer_field("open_orders").alias("open_orders"),
+            number_field("floating_pnl").alias("floating_pnl"),
+            number_field("daily_pnl").alias("daily_pnl"),
+            number_field("total_pnl").alias("total_pnl"),
         ]
     elif name == "results":
         cols = [
-            F.when(F.col("p.status").isNull() & _num("pnl").isNotNull() & _text("reason").isNotNull(), F.lit("ledger_close"))
-            .when(F.col("p.status") == F.lit("executed"), F.lit("fill"))
-            .when(F.col("p.status").isin("closed", "error_close"), F.lit("gateway_close"))
-            .otherwise(F.lit("other"))
-            .alias("shape"),
-            _bool("win").alias("win"),
-            _int("regime_id").alias("regime_id"),
-            _num("pnl").alias("pnl"),
-            _text("reason").alias("reason"),
+            result_shape().alias("shape"),
+            flag_field("win").alias("win"),
+            integer_field("regime_id").alias("regime_id"),
+            number_field("pnl").alias("pnl"),
+            text_field("reason").alias("reason"),
             F.col("p.ticket").try_cast("long").alias("ticket"),
-            _text("action").alias("action"),
-            _num("price").alias("price"),
-            _num("volume").alias("volume"),
-            _text("status").alias("status"),
-            _num("sent_at").alias("sent_at"),
+            text_field("action").alias("action"),
+            number_field("price").alias("price"),
+            number_field("volume").alias("volume"),
+            text_field("status").alias("status"),
+            number_field("sent_at").alias("sent_at"),
         ]
     else:
         raise ValueError(f"unknown channel {name!r}")

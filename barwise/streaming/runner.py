@@ -15,10 +15,11 @@ import os
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of Parquet files with a fixed schema. A path naming a
     single file is read through a one-file glob (file streams list folders)."""
     reader = spark.readStream.schema(schema)
@@ -41,13 +42,38 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
+def run_stateful(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """As ``run_available``, for streams that keep keyed state in Spark's state store."""
+    conf = stream.sparkSession.conf
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(name)
+    conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(handler)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        conf.set(name, before)
+
+
+def latest_rows(log: DataFrame, *keys: str) -> DataFrame:
+    """Of all versions of a row in a ``BatchLog`` the one of the latest batch."""
+    names = [name for name in log.columns if name not in (*keys, "batch")]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*names), "batch").alias("row")).select(*keys, "row.*")
+
+
 class BatchLog:
     """Per-micro-batch output folders ``<root>/batch=<id>``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
         self.spark = spark
         self.root = root
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def path(self, batch_id: int) -> str:
         return os.path.join(self.root, f"batch={int(batch_id):012d}")
@@ -58,6 +84,10 @@ class BatchLog:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(batch_id))
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.spark.read.schema(self.schema).parquet(self.path(batch_id))
+
     def read(self, before: int | None = None) -> DataFrame:
         """All batches (or those with id below ``before``), with a ``batch``
         column."""
