@@ -8,12 +8,17 @@ windows, so fitting is distributed as well.
 
 from __future__ import annotations
 
-from typing import Callable
+import json
+import posixpath
+import uuid
+from dataclasses import dataclass
+from typing import Callable, Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from barwise.functions.numeric import argmax_index
@@ -83,6 +88,45 @@ def predict_probs(model, df: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class SavedClassifier:
+    """A stored classifier with what it was trained on."""
+
+    path: str
+    classifier: Model
+    features: list[str]
+    length: int
+
+
+def save_classifier(model: Model, root: str, features: Sequence[str], length: int, **notes) -> str:
+    """Stores a classifier in a new folder under ``root`` and returns its path.
+
+    The description is written last, so a folder that has one is complete.
+    """
+    path = posixpath.join(root, f"model-{uuid.uuid4().hex[:12]}")
+    model.write().save(posixpath.join(path, "classifier"))
+    about = json.dumps({"features": list(features), "length": length, **notes})
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([(about,)], "about string").coalesce(1).write.text(posixpath.join(path, "about"))
+    return path
+
+
+def saved_classifiers(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the complete classifiers under ``root``, oldest first."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(posixpath.join(root, "model-*", "about", "_SUCCESS"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [status.getPath().getParent().getParent().toString() for status in sorted(found, key=lambda s: s.getModificationTime())]
+
+
+def load_classifier(spark: SparkSession, path: str, features: Sequence[str], length: int) -> SavedClassifier:
+    """Loads a classifier, refusing one that expects other features, another order
+    of them or another window length."""
+    about = json.loads(spark.read.text(posixpath.join(path, "about")).first()[0])
+    if about["features"] != list(features) or about["length"] != length:
+        raise ValueError(f"{path} was trained on {about['length']} rows of {about['features']}")
+    return SavedClassifier(path, LogisticRegressionModel.load(posixpath.join(path, "classifier")), about["features"], about["length"])
+
+
 def class_metrics(pred: DataFrame, group: list[str], probs: str = "probs", label: str = "label") -> DataFrame:
     """Per group: n, majority-class rate, accuracy of the most probable class
     (ties to the lowest) and mean cross-entropy ``−ln(max(p_label, 1e-7))``."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -46,16 +45,21 @@ def offline_window_scoring(spark: SparkSession, data_dir: str, make_predict_fn=N
     return spark.read.parquet(path)
 
 
+def _model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where classifiers trained on this history are kept."""
+    return work_dir(spark, f"signal_model-{input_fingerprint(spark, data_dir, ['history_rows'], 'logreg-1')}", fresh=False)
+
+
 def signal_model_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trains a three-class classifier on the full-preset windows (training
     split only) and reports metrics per split. The model is saved with its
-    feature order and preset; the metrics table is stored beside it."""
+    feature order and window length, for live votes and backtests."""
     preset = win.PRESETS["full"]
     ds = win.training_set(inputs.history(spark, data_dir), "full")
     split = mdl.flat_features(win.holdout_split(ds, 0.1))
-    root = out_dir or work_dir(spark, "signal_model")
+    root = work_dir(spark, "signal_model")
     data_path = os.path.join(root, "samples")
-    split.write.mode("overwrite").parquet(data_path)
+    split.write.parquet(data_path)
     split = spark.read.parquet(data_path)
     train = split.filter(F.col("split") == "train")
     if train.limit(1).count() == 0:
@@ -66,20 +70,26 @@ def signal_model_training(spark: SparkSession, data_dir: str, out_dir: str | Non
         )
         return empty
     model = mdl.fit_classifier(train)
-    model.write().overwrite().save(os.path.join(root, "model"))
-    meta = {"preset": preset.name, "features": list(preset.columns), "length": preset.length,
-            "horizon": preset.horizon, "classes": ["flat", "up", "down"]}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(root, "model_meta")
-    )
+    mdl.save_classifier(model, out_dir or _model_folder(spark, data_dir), preset.columns, preset.length,
+                        horizon=preset.horizon, classes=["flat", "up", "down"])
     names = spark.createDataFrame([("train",), ("validation",)], "split string")
     metrics = names.join(mdl.class_metrics(mdl.predict_probs(model, split), ["split"]), "split", "left").select(
         "split", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "majority_rate", "accuracy", "cross_entropy"
     )
-    metrics.write.mode("overwrite").parquet(os.path.join(root, "metrics"))
+    metrics.write.parquet(os.path.join(root, "metrics"))
     return spark.read.parquet(os.path.join(root, "metrics"))
 
 
+def signal_model(spark: SparkSession, data_dir: str) -> mdl.SavedClassifier | None:
+    """The newest saved classifier for this history; one is trained only if
+    there is none. None if the history is too short to train on."""
+    preset, folder = win.PRESETS["full"], _model_folder(spark, data_dir)
+    if not mdl.saved_classifiers(spark, folder):
+        signal_model_training(spark, data_dir)
+    saved = mdl.saved_classifiers(spark, folder)
+    return mdl.load_classifier(spark, saved[-1], preset.columns, preset.length) if saved else None
+
+
 def search_base(hist: DataFrame, max_length: int, horizons: list[int]) -> DataFrame:
     """Per history row in the row-block layout (with ``max_length`` warm-up
     rows per block): the model features, ``atr_rel`` and forward returns for

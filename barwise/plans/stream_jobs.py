@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators.signals import class_votes
-from barwise.plans import inputs
+from barwise.plans import inputs, model_jobs
 from barwise.session import prepare, table_path, work_dir
 from barwise.streaming import ingest, live
 from barwise.streaming.consensus import ConsensusStream
+from barwise.streaming.model_votes import ModelVoteStream, VOTE_SCHEMA
 
 
 def bar_poll_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +64,14 @@ def bus_consensus_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ConsensusStream(spark, work_dir(spark, "bus_consensus"), inputs.weights(spark, data_dir))
     job.run(table_path(data_dir, "bus_log"))
     return job.table()
+
+
+def model_vote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved classifier's vote on every completed bar of the streamed polls."""
+    prepare(spark)
+    model = model_jobs.signal_model(spark, data_dir)
+    if model is None:
+        return spark.createDataFrame([], VOTE_SCHEMA)
+    job = ModelVoteStream(spark, work_dir(spark, "model_votes"), model)
+    job.run(table_path(data_dir, "bar_polls"))
+    return job.table()
