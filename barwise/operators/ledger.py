@@ -47,7 +47,7 @@ EPS = 1e-9
 
 LEDGER_COLUMNS = ["symbol", "ts", "event", "side", "price", "pnl", "reason", "open_after"]
 
-_PHASE1_SCHEMA = (
+DAY_SCHEMA = (
     "kind string, symbol string, day date, variant int, ts timestamp, event string, side int, "
     "price double, pnl double, reason string, open_after int, regime_id int, open_orders int, "
     "floating_pnl double, daily_pnl double, within_total double, end_n int, end_side double, "
@@ -109,7 +109,7 @@ def _live_day_groups(rules: LiveRules):
             rows.append({"kind": "summary", "variant": variant, "end_n": b.n, "end_side": b.sum_side,
                          "end_se": b.sum_side_entry, "end_first": b.first_side, "realised": state.realised,
                          "first_ts": ts[0], "first_close": price[0], "first_regime": regime[0]})
-        return typed_frame(rows, _PHASE1_SCHEMA, symbol=symbol, day=day)
+        return typed_frame(rows, DAY_SCHEMA, symbol=symbol, day=day)
 
     return run
 
@@ -172,7 +172,7 @@ def live_ledger_days(bars: DataFrame, rules: LiveRules = LiveRules()) -> DataFra
         "symbol", "ts", F.col("close").cast("double"), F.col("consensus").cast("double"),
         "action", F.col("regime_id").cast("int"), F.to_date("ts").alias("day"),
     )
-    return src.groupBy("symbol", "day").applyInPandas(_live_day_groups(rules), _PHASE1_SCHEMA)
+    return src.groupBy("symbol", "day").applyInPandas(_live_day_groups(rules), DAY_SCHEMA)
 
 
 def assemble_live(days: DataFrame, out_dir: str) -> LedgerResult:

@@ -3,8 +3,11 @@ first-seen bars, and one-minute bars built from the tick feed."""
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import (
     DateType,
@@ -16,11 +19,12 @@ from pyspark.sql.types import (
     StructType,
     TimestampType,
 )
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from barwise.functions.numeric import nan_to_null
 from barwise.sources.bars import invalid_reason, valid_bar_condition
 from barwise.sources.history import VALUE_COLUMNS, parse_ts
-from barwise.streaming.runner import BatchLog, file_stream, run_available
+from barwise.streaming.runner import BatchLog, file_stream, run_available, run_stateful
 
 BAR_POLLS_SCHEMA = StructType([
     StructField("symbol", StringType()), StructField("time", LongType()), StructField("open", DoubleType()),
@@ -142,38 +146,59 @@ def bar_stream(spark: SparkSession, history_path: str, root: str, max_files_per_
 
 # --- first-seen bars ---------------------------------------------------------------
 
-_FIRST = StructType([
-    StructField("symbol", StringType()), StructField("time", LongType()), StructField("day", DateType()),
-    StructField("seen_at", TimestampType()), StructField("tick_volume", LongType()), StructField("close", DoubleType()),
-    StructField("open", DoubleType()), StructField("high", DoubleType()), StructField("low", DoubleType()),
-])
+_FIRST = "symbol string, time long, seen_at timestamp, tick_volume long, close double, open double, high double, low double"
+#: Bars seen within so many days of the newest one are remembered; older ones count as seen.
+SEEN_DAYS = 30
+
+
+class FirstSeen(StatefulProcessor):
+    """Passes the first poll of each bar of a symbol, once.
+
+    The state has a bit per minute and the times of bars that start within a minute.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "days string")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        days = json.loads(self.seen.get()[0]) if self.seen.exists() else {}
+        oldest = max(map(int, days)) - SEEN_DAYS if days else None
+        first = pd.concat(list(rows)).sort_values(["seen_at", "tick_volume", "close", "open", "high", "low"]).drop_duplicates("time")
+        new = []
+        for day, times in first.groupby(first["time"] // 86_400)["time"]:
+            if oldest is not None and day < oldest:
+                continue
+            minutes, between = days.get(str(day), ("0", []))
+            minutes = int(minutes, 16)
+            for time in map(int, times):
+                minute = time % 86_400 // 60
+                if minutes >> minute & 1 if time % 60 == 0 else time in between:
+                    continue
+                new.append(time)
+                if time % 60:
+                    between.append(time)
+                else:
+                    minutes |= 1 << minute
+            days[str(day)] = (hex(minutes), between)
+        if new:
+            newest = max(map(int, days))
+            self.seen.update((json.dumps({day: seen for day, seen in days.items() if int(day) >= newest - SEEN_DAYS}),))
+            yield first.loc[first["time"].isin(new), [name.split(" ")[0] for name in _FIRST.split(", ")]]
+
+    def close(self) -> None:
+        pass
 
 
 def first_per_bar_stream(spark: SparkSession, polls_path: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Emits each bar once, the first time it is seen.
 
-    Per batch: the earliest poll of each bar in the batch (ties: smallest
-    tick_volume, then smallest close), minus bars already emitted by earlier
-    batches. The emitted set is partitioned by day, and a batch only reads the
-    days it touches, so the dedup state read per batch stays bounded.
+    Of the polls in a batch the earliest counts (ties: smallest tick_volume, then
+    smallest close). Spark's state knows which bars were emitted before.
     """
     emitted = BatchLog(spark, os.path.join(root, "emitted"), _FIRST)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("symbol", "time").agg(
-            F.min(F.struct("polled_at", "tick_volume", "close", "open", "high", "low")).alias("b")
-        ).select(
-            "symbol", "time", F.to_date(F.timestamp_seconds("time")).alias("day"),
-            F.col("b.polled_at").alias("seen_at"), F.col("b.tick_volume").alias("tick_volume"),
-            F.col("b.close").alias("close"), F.col("b.open").alias("open"), F.col("b.high").alias("high"),
-            F.col("b.low").alias("low"),
-        )
-        days = [r.day for r in first.select("day").distinct().collect()]
-        earlier = emitted.read(before=batch_id).filter(F.col("day").isin(days)).select("symbol", "time")
-        emitted.write(first.join(earlier, ["symbol", "time"], "left_anti"), batch_id, partition_by=["day"])
-
-    stream = file_stream(spark, polls_path, BAR_POLLS_SCHEMA, max_files_per_trigger)
-    run_available(stream, handle, os.path.join(root, "checkpoint"))
+    polls = file_stream(spark, polls_path, BAR_POLLS_SCHEMA, max_files_per_trigger).withColumnRenamed("polled_at", "seen_at")
+    first = polls.groupBy("symbol").transformWithStateInPandas(FirstSeen(), _FIRST, "Update", "None")
+    run_stateful(first, emitted.write, os.path.join(root, "checkpoint"))
     return emitted.read().select(
         "symbol", F.timestamp_seconds("time").alias("ts"), "seen_at", "open", "high", "low", "close", "tick_volume"
     )

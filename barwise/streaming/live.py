@@ -1,99 +1,55 @@
 """Streaming live signals and live ledger over polled broker bars.
 
-One stream reads the broker polls. Each micro-batch upserts its polls into
-the bar table, then recomputes signals for the symbols it touched from the
-earliest bar it changed (with enough earlier bars to warm the indicators
-up), and then re-simulates the ledger days from that bar's day on. Signals
-and ledger days are stored per batch and the latest version of each bar or
-day wins on read, so late or corrected polls are applied by upsert and the
-final tables equal the batch computation over the completed bars,
-whatever the micro-batch cuts or restarts.
+Spark keeps the recent bars of each symbol as state (see ``recent_bars``). A batch
+recomputes the signals of the days that it changes and simulates these days' ledgers
+again. Signals and ledger days are stored per batch and the latest version of each bar
+or day wins on read, so late or corrected polls are applied by upsert and the final
+tables equal the batch computation over the completed bars, whatever the micro-batch
+cuts or restarts.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    IntegerType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from barwise.functions.ewm import warmup_rows
 from barwise.operators import ledger as led
 from barwise.operators.signals import live_signals
-from barwise.streaming.ingest import BAR_POLLS_SCHEMA, PollIngest, merged_bars, poll_batch_best
-from barwise.streaming.runner import BatchLog, file_stream, run_available
-
-# Bars before the earliest changed bar that a recomputation reads: enough
-# for two chained 400-row smoothing passes and the one-row changes.
-WARMUP_BARS = warmup_rows(400, [14], passes=2, lags=2) + 2
+from barwise.streaming.recent_bars import BarStream
+from barwise.streaming.runner import BatchLog, latest_rows
 
 SIGNAL_COLUMNS = ["symbol", "ts", "rsi", "adx", "atr_rel", "is_stable", "momentum", "guardian", "model",
                   "consensus", "action"]
-_SIGNALS = StructType([
-    StructField("symbol", StringType()), StructField("ts", TimestampType()), StructField("close", DoubleType()),
-    StructField("rsi", DoubleType()), StructField("adx", DoubleType()), StructField("atr_rel", DoubleType()),
-    StructField("is_stable", BooleanType()), StructField("momentum", IntegerType()),
-    StructField("guardian", IntegerType()), StructField("model", IntegerType()),
-    StructField("consensus_raw", DoubleType()), StructField("consensus", DoubleType()),
-    StructField("action", StringType()), StructField("regime_id", IntegerType()),
-])
-
-
-def _ddl_to_struct(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+_SIGNALS = (
+    "symbol string, ts timestamp, close double, rsi double, adx double, atr_rel double, is_stable boolean, momentum int, "
+    "guardian int, model int, consensus_raw double, consensus double, action string, regime_id int"
+)
 
 
 class LiveStream:
     """Live signals and ledger maintained from a stream of broker polls."""
 
-    def __init__(self, spark: SparkSession, root: str, model_votes: DataFrame, weights: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, model_votes: DataFrame, weights: DataFrame, **limits: int):
         self.spark = spark
         self.root = root
         self.model_votes = model_votes
         self.weights = weights
-        self.ingest = PollIngest(spark, os.path.join(root, "ingest"))
+        self.bars = BarStream(spark, os.path.join(root, "polls"), self.handle, whole_days=True, **limits)
         self.signals = BatchLog(spark, os.path.join(root, "signals"), _SIGNALS)
-        self.days = BatchLog(spark, os.path.join(root, "ledger_days"), _ddl_to_struct(led._PHASE1_SCHEMA))
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.ingest.handle(batch, batch_id)
-        changed = poll_batch_best(batch).groupBy("symbol").agg(F.min("time").alias("_from_time"))
-        changed = changed.withColumn("_from", F.timestamp_seconds("_from_time")).drop("_from_time")
-        changed_path = os.path.join(self.root, "changed", f"batch={batch_id:012d}")
-        changed.write.mode("overwrite").parquet(changed_path)
-        changed = self.spark.read.parquet(changed_path)
-        bars = merged_bars(self.ingest.log.read().join(changed.select("symbol"), "symbol", "left_semi"))
-        bars = bars.join(changed, "symbol")
-        before = bars.filter(F.col("ts") < F.col("_from"))
-        w = Window.partitionBy("symbol").orderBy(F.col("ts").desc())
-        warm = before.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= WARMUP_BARS).drop("_r")
-        subset = warm.unionByName(bars.filter(F.col("ts") >= F.col("_from")))
-        sig = live_signals(subset.drop("_from"), self.model_votes, self.weights)
-        fresh = sig.join(changed, "symbol").filter(F.col("ts") >= F.col("_from")).drop("_from")
-        self.signals.write(fresh, batch_id)
-        # Ledger days from the day of the earliest changed bar on.
-        all_sig = self.signal_table(before=batch_id + 1).join(changed, "symbol")
-        redo = all_sig.filter(F.to_date("ts") >= F.to_date("_from")).drop("_from")
-        self.days.write(led.live_ledger_days(redo), batch_id)
+        self.days = BatchLog(spark, os.path.join(root, "ledger_days"), led.DAY_SCHEMA)
+
+    def handle(self, bars: DataFrame, batch_id: int) -> None:
+        fresh = bars.filter("fresh").select("symbol", "ts")
+        signals = live_signals(bars, self.model_votes, self.weights)
+        self.signals.write(signals.join(fresh, ["symbol", "ts"], "left_semi"), batch_id)
+        self.days.write(led.live_ledger_days(self.signals.read_batch(batch_id)), batch_id)
 
     def run(self, polls_path: str, max_files_per_trigger: int | None = None) -> None:
-        stream = file_stream(self.spark, polls_path, BAR_POLLS_SCHEMA, max_files_per_trigger)
-        run_available(stream, self.handle, os.path.join(self.root, "checkpoint"))
-
-    def signal_table(self, before: int | None = None) -> DataFrame:
-        log = self.signals.read(before=before)
-        latest = log.groupBy("symbol", "ts").agg(F.max_by(F.struct(*[c for c in _SIGNALS.fieldNames()
-                                                                      if c not in ("symbol", "ts")]),
-                                                          F.col("batch")).alias("s"))
-        return latest.select("symbol", "ts", "s.*")
+        self.bars.run(polls_path, max_files_per_trigger)
+
+    def signal_table(self) -> DataFrame:
+        return latest_rows(self.signals.read(), "symbol", "ts")
 
     def ledger(self) -> led.LedgerResult:
         log = self.days.read()

@@ -30,6 +30,7 @@ from barwise.streaming.runner import BatchLog, file_stream, run_stateful
 CONTEXT_BARS = warmup_rows(400, [320, 14], passes=2, lags=2) + 45
 #: How many bars a poll may come late without reading stored bars.
 LATE_BARS = 1440
+_DAY = 86_400
 
 #: A later poll wins; of equal ones that with more ticks, then the higher close.
 _VALUES = ["polled_at", "tick_volume", "close", "open", "high", "low", "spread", "real_volume"]
@@ -40,12 +41,13 @@ _ROWS = f"symbol string, kind string, {_ROW}"
 class RecentBars(StatefulProcessor):
     """Emits changed bars with those around them.
 
-    ``kind`` is changed, later (after a changed bar), context (before the first one) or
-    late (older than the bars that are kept).
+    ``kind`` is changed, later (after the first changed bar), context (before it) or
+    late (changed, but without enough kept bars before it). With ``whole_days``, later
+    bars start with the first one of the day.
     """
 
-    def __init__(self, context: int = CONTEXT_BARS, late: int = LATE_BARS) -> None:
-        self.context, self.keep = context, context + late
+    def __init__(self, context: int = CONTEXT_BARS, late: int = LATE_BARS, whole_days: bool = False) -> None:
+        self.context, self.keep, self.whole_days = context, context + late + _DAY // 60 * whole_days, whole_days
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("bars", "bars string")
@@ -65,11 +67,15 @@ class RecentBars(StatefulProcessor):
         out = late
         if changed:
             times = sorted(int(time) for time in bars)
-            first = bisect_left(times, min(changed))
-            for place in range(max(0, first - self.context), len(times)):
-                time = times[place]
-                kind = "changed" if time in changed else "later" if place > first else "context"
-                out.append((key[0], kind, time, *bars[time]))
+            since = min(changed) // _DAY * _DAY if self.whole_days else min(changed)
+            first = bisect_left(times, since)
+            if dropped is not None and first < self.context:
+                out += [(key[0], "late", time, *bars[time]) for time in changed]
+            else:
+                for place in range(max(0, first - self.context), len(times)):
+                    time = times[place]
+                    kind = "changed" if time in changed else "later" if place >= first else "context"
+                    out.append((key[0], kind, time, *bars[time]))
             if len(times) > self.keep:
                 dropped = times[-self.keep - 1]
             self.state.update((json.dumps([dropped, [[time, *bars[time]] for time in times[-self.keep :]]]),))
@@ -97,11 +103,11 @@ class BarStream:
     anew, the others only lead up to them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, handler: Callable[[DataFrame, int], None], context: int = CONTEXT_BARS, late: int = LATE_BARS) -> None:
+    def __init__(self, spark: SparkSession, root: str, handler: Callable[[DataFrame, int], None], context: int = CONTEXT_BARS, late: int = LATE_BARS, whole_days: bool = False) -> None:
         self.spark = spark
         self.root = root
         self.handler = handler
-        self.processor = RecentBars(context, late)
+        self.processor = RecentBars(context, late, whole_days)
         self.changes = BatchLog(spark, posixpath.join(root, "bars"), _ROWS)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -111,7 +117,8 @@ class BarStream:
             bars = batch.filter("kind <> 'late'").withColumn("fresh", F.col("kind") != "context")
             late = batch.filter("kind = 'late'").groupBy("symbol").agg(F.min("time").alias("since"))
             if late.limit(1).count():
-                stored = self.table_rows(batch_id).join(late, "symbol").withColumn("fresh", F.col("time") >= F.col("since"))
+                since = F.expr(f"since - pmod(since, {_DAY})") if self.processor.whole_days else F.col("since")
+                stored = self.table_rows(batch_id).join(late, "symbol").withColumn("fresh", F.col("time") >= since)
                 bars = bars.join(late, "symbol", "left_anti").drop("kind").unionByName(stored.drop("since"))
             self.handler(_bars(bars), batch_id)
         finally:

@@ -38,19 +38,21 @@ def test_a_model_for_other_windows_is_refused(spark, model):
         models.load_classifier(spark, model.path, FULL.columns, 44)
 
 
-def test_votes_equal_one_batch_run(spark, model, tiny_dir):
+def test_votes_equal_one_batch_run(spark, model, data_root):
     """Also with polls that come later than the bars in the state reach back."""
-    polls = pq.read_table(os.path.join(tiny_dir, "bar_polls.parquet"))
+    path = os.path.join(data_root, "sf0.01", "bar_polls.parquet")
+    polls = pq.read_table(path)
     late = np.arange(polls.num_rows) % 97 == 5
     source = stream_files(pa.concat_tables([polls.filter(pa.array(~late)), polls.filter(pa.array(late))]), 3)
     arrived, root = tempfile.mkdtemp(prefix="polls-"), tempfile.mkdtemp(prefix="votes-")
     for part in (slice(0, 2), slice(2, 3)):
         for name in sorted(os.listdir(source))[part]:
             os.link(os.path.join(source, name), os.path.join(arrived, name))
-        job = ModelVoteStream(spark, root, model, late=100)
+        job = ModelVoteStream(spark, root, model, late=20)
         job.run(arrived, max_files_per_trigger=1)
+    assert job.bars.changes.read().filter("kind = 'late'").count() > 0
     got = job.table().toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
-    bars = completed_bars(spark.read.parquet(os.path.join(tiny_dir, "bar_polls.parquet")), strict_validity=True)
+    bars = completed_bars(spark.read.parquet(path), strict_validity=True)
     expected = bar_votes(bars, model).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
     counts = bars.groupBy("symbol").count().toPandas()
     assert len(got) == len(expected) == (counts["count"] - 44).clip(lower=0).sum()
