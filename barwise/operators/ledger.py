@@ -21,6 +21,7 @@ curve summaries are combined with window functions over days.
 from __future__ import annotations
 
 import os
+import uuid
 from typing import Iterable
 
 import numpy as np
@@ -181,8 +182,8 @@ def assemble_live(days: DataFrame, out_dir: str) -> LedgerResult:
     spark = days.sparkSession
     summaries = days.filter(F.col("kind") == "summary")
     chain = summaries.groupBy("symbol").applyInPandas(_chain_days, _CHAIN_SCHEMA)
-    chain_path = os.path.join(out_dir, "chain")
-    chain.write.mode("overwrite").parquet(chain_path)
+    chain_path = os.path.join(out_dir, f"chain-{uuid.uuid4().hex[:12]}")
+    chain.write.parquet(chain_path)
     chosen = spark.read.parquet(chain_path)
 
     picked = days.join(chosen.select("symbol", "day", "variant", "cum_before"), ["symbol", "day", "variant"])
@@ -225,6 +226,29 @@ def live_ledger(bars: DataFrame, rules: LiveRules = LiveRules(), out_dir: str |
     return assemble_live(spark.read.parquet(p1_path), out_dir)
 
 
+def replay_journal(bars: DataFrame, result: LedgerResult) -> DataFrame:
+    """Journal lines: one per entry decision, per close and per status with open
+    orders, in that order (``seq``) within a bar. Each has the bar's regime and the
+    floating and total profit of its status. Returns symbol, ts, seq, regime_id,
+    event, detail, floating_pnl and total_pnl."""
+
+    def lines(df: DataFrame, seq: int, event: str, detail) -> DataFrame:
+        return df.select("symbol", "ts", F.lit(seq).alias("seq"), F.lit(event).alias("event"), detail.alias("detail"))
+
+    decided = F.format_string("%s (cons: %s)", F.col("action"), F.col("consensus").cast("string"))
+    every = (
+        lines(bars.filter(F.col("action").isNotNull()), 0, "open", decided)
+        .unionByName(lines(result.closes, 1, "close", F.format_string("pnl: %.2f | reason: %s", F.col("pnl"), F.col("reason"))))
+        .unionByName(lines(result.status.filter(F.col("open_orders") > 0), 2, "status", F.format_string("orders: %d", F.col("open_orders"))))
+    )
+    regime = bars.select("symbol", "ts", F.col("regime_id").cast("int"))
+    return (
+        every.join(regime, ["symbol", "ts"], "left")
+        .join(result.status.select("symbol", "ts", "floating_pnl", "total_pnl"), ["symbol", "ts"], "left")
+        .select("symbol", "ts", "seq", "regime_id", "event", "detail", "floating_pnl", "total_pnl")
+    )
+
+
 # --- model-view ledger -------------------------------------------------------
 
 _VIEW_SCHEMA = (

@@ -243,6 +243,21 @@ def action_of(raw: Column, threshold: float = ENTRY_THRESHOLD) -> Column:
     return F.when(F.abs(raw) >= F.lit(threshold), F.when(raw > 0, F.lit("BUY")).otherwise(F.lit("SELL")))
 
 
+def message_tables(bars: DataFrame) -> dict[str, DataFrame]:
+    """What the live system publishes, from bars with signals, votes and consensus:
+    pulses, noise, votes, states and entry decisions."""
+    model = bars.filter(F.col("model_ts") == F.col("ts")).select(
+        "symbol", "ts", F.lit("model").alias("expert_id"), F.col("model").alias("vote"), F.col("model_conf").alias("confidence")
+    )
+    return {
+        "pulse": bars.select("symbol", "ts", "close", "regime_id", "confidence"),
+        "noise": bars.select("symbol", "ts", "noise_level", "is_stable", "action_potential"),
+        "votes": union_votes(momentum_votes(bars), guardian_votes(bars), model),
+        "state": bars.select("symbol", "ts", "regime_id", "close", "consensus"),
+        "decisions": entry_signals(bars),
+    }
+
+
 def live_signals(
     bars: DataFrame,
     model_votes: DataFrame,

@@ -142,32 +142,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def history_replay_journal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole replay from the historical file to journal lines: a line per
-    entry decision, per ledger close and per status with open orders, each
-    with the bar's regime and the floating and total profit of its status."""
-    bars = replay_bars(spark, data_dir)
-    res = led.live_ledger(bars)
-    status = res.status
-    decisions = bars.filter(F.col("action").isNotNull()).select(
-        "symbol", "ts", F.lit(0).alias("seq"), F.lit("open").alias("event"),
-        F.format_string("%s (cons: %s)", F.col("action"), F.col("consensus").cast("string")).alias("detail"),
-    )
-    closes = res.closes.select(
-        "symbol", "ts", F.lit(1).alias("seq"), F.lit("close").alias("event"),
-        F.format_string("pnl: %.2f | reason: %s", F.col("pnl"), F.col("reason")).alias("detail"),
-    )
-    stats = status.filter(F.col("open_orders") > 0).select(
-        "symbol", "ts", F.lit(2).alias("seq"), F.lit("status").alias("event"),
-        F.format_string("orders: %d", F.col("open_orders")).alias("detail"),
-    )
-    lines = decisions.unionByName(closes).unionByName(stats)
-    regime = bars.select("symbol", "ts", F.col("regime_id").cast("int"))
-    pnl = status.select("symbol", "ts", "floating_pnl", "total_pnl")
-    return (
-        lines.join(regime, ["symbol", "ts"], "left")
-        .join(pnl, ["symbol", "ts"], "left")
-        .select(
-            "symbol", "ts", "seq", F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts_text"),
-            "regime_id", "event", "detail", "floating_pnl", "total_pnl",
-        )
-    )
+    """Whole replay from the historical file to the lines of the trade journal."""
+    path = os.path.join(work_dir(spark, "replay_journal"), "bars")
+    replay_bars(spark, data_dir).write.parquet(path)
+    bars = spark.read.parquet(path)
+    return led.replay_journal(bars, led.live_ledger(bars))

@@ -152,20 +152,7 @@ def history_replay_signals(spark: SparkSession, data_dir: str, out_dir: str | No
     frame_path = os.path.join(root, "bars")
     consensus_frame(spark, data_dir).write.mode("overwrite").parquet(frame_path)
     c = spark.read.parquet(frame_path)
-    tables = {
-        "pulse": c.select("symbol", "ts", "close", "regime_id", "confidence"),
-        "noise": c.select("symbol", "ts", "noise_level", "is_stable", "action_potential"),
-        "votes": sig.union_votes(
-            sig.momentum_votes(c), sig.guardian_votes(c),
-            c.filter(F.col("model_ts") == F.col("ts")).select(
-                "symbol", "ts", F.lit("model").alias("expert_id"), F.col("model").alias("vote"),
-                F.col("model_conf").alias("confidence"),
-            ),
-        ),
-        "state": c.select("symbol", "ts", "regime_id", "close", "consensus"),
-        "decisions": sig.entry_signals(c),
-    }
-    for name, table in tables.items():
+    for name, table in sig.message_tables(c).items():
         table.write.mode("overwrite").parquet(os.path.join(root, name))
     return c.select(
         "symbol", "ts", F.col("regime_id").cast("int"), "confidence", "is_stable",

@@ -9,7 +9,8 @@ from barwise.plans import inputs, model_jobs
 from barwise.session import prepare, table_path, work_dir
 from barwise.streaming import ingest, live
 from barwise.streaming.consensus import ConsensusStream
-from barwise.streaming.model_votes import ModelVoteStream, VOTE_SCHEMA
+from barwise.streaming.model_votes import VOTE_SCHEMA, ModelVoteStream
+from barwise.streaming.replay import HistoryReplay
 
 
 def bar_poll_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,11 @@ def model_vote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ModelVoteStream(spark, work_dir(spark, "model_votes"), model)
     job.run(table_path(data_dir, "bar_polls"))
     return job.table()
+
+
+def history_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journal lines of the historical dataset, replayed as a stream."""
+    prepare(spark)
+    job = HistoryReplay(spark, work_dir(spark, "history_replay"), *_live_inputs(spark, data_dir))
+    job.run(table_path(data_dir, "history_rows"))
+    return job.journal()
