@@ -398,20 +398,20 @@ def backtest_days(bars: DataFrame, p: ResearchParams) -> DataFrame:
     return src.groupBy("symbol", "day").applyInPandas(_research_groups(p), _RESEARCH_SCHEMA)
 
 
-def combine_days(days: DataFrame) -> DataFrame:
-    """Combines per-day summaries into ``(param_id, symbol, total_pnl,
-    max_drawdown, score)``.
-
-    A day's first bar closes the basket left by the day before at that bar's
-    close; that day-end profit counts in equity but is not a curve point.
+def day_equity(days: DataFrame) -> DataFrame:
+    """Per candidate, symbol and day, from the day summaries: ``e_start``, the equity
+    once the day's first bar has closed the basket left by the day before (at that
+    bar's close), ``delta``, what the day adds with that close, ``carried``, what the
+    next day's first bar makes of the basket left open, and ``dd``, the largest fall
+    that ends within the day. The close at a day's first bar is not a curve point.
     """
     w = Window.partitionBy("param_id", "symbol").orderBy("day")
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
-    dayend = F.coalesce(F.lag("end_side").over(w) * F.col("first_close") - F.lag("end_se").over(w), F.lit(0.0))
-    step1 = days.withColumn("dayend", F.when(F.coalesce(F.lag("end_n").over(w), F.lit(0)) > 0, dayend).otherwise(F.lit(0.0)))
-    step1 = step1.withColumn("delta", F.col("dayend") + F.col("day_pnl"))
-    step2 = step1.withColumn("e_start", F.coalesce(F.sum("delta").over(w_before), F.lit(0.0)) + F.col("dayend"))
-    step3 = step2.withColumn(
+    carried = F.when(F.col("end_n") > 0, F.col("end_side") * F.lead("first_close").over(w) - F.col("end_se"))
+    step1 = days.withColumn("carried", F.coalesce(carried, F.lit(0.0))).withColumn("_close", F.coalesce(F.lag("carried").over(w), F.lit(0.0)))
+    step2 = step1.withColumn("delta", F.col("_close") + F.col("day_pnl"))
+    step3 = step2.withColumn("e_start", F.coalesce(F.sum("delta").over(w_before), F.lit(0.0)) + F.col("_close"))
+    step4 = step3.withColumn(
         "p_before",
         F.greatest(F.lit(0.0), F.coalesce(F.max(F.when(F.col("has_point"), F.col("e_start") + F.col("w_max"))).over(w_before), F.lit(0.0))),
     )
@@ -419,13 +419,44 @@ def combine_days(days: DataFrame) -> DataFrame:
         F.col("has_point"),
         F.greatest(F.col("p_before") - F.col("e_start") - F.col("w_min"), F.col("inner_dd")),
     )
-    agg = step3.groupBy("param_id", "symbol").agg(
+    return step4.withColumn("dd", dd)
+
+
+def combine_days(days: DataFrame) -> DataFrame:
+    """Combines per-day summaries into ``(param_id, symbol, total_pnl,
+    max_drawdown, score)``."""
+    agg = day_equity(days).groupBy("param_id", "symbol").agg(
         F.sum("delta").alias("total_pnl"),
-        F.coalesce(F.greatest(F.max(dd), F.lit(0.0)), F.lit(0.0)).alias("max_drawdown"),
+        F.coalesce(F.greatest(F.max("dd"), F.lit(0.0)), F.lit(0.0)).alias("max_drawdown"),
     )
     return agg.withColumn("score", F.col("total_pnl") / (F.col("max_drawdown") + F.lit(EPS)))
 
 
+def walk_forward(days: DataFrame, dates: DataFrame, first_param: int) -> DataFrame:
+    """Each day's best candidate by earlier days, and what it earns on that day.
+
+    ``days`` are backtest summaries and ``dates`` the ``(symbol, day)`` pairs to report;
+    each symbol's first one is left out. A basket counts for the day on which it was
+    opened. The score of a day uses running totals of the days before it, so no day is
+    backtested again. Where nothing was traded yet, ``first_param`` is chosen.
+    """
+    before = Window.partitionBy("param_id", "symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    drawdown = F.greatest(F.coalesce(F.max("dd").over(before), F.lit(0.0)), F.lit(0.0))
+    scored = day_equity(days).select(
+        "symbol", "day", "param_id", (F.col("e_start") / (drawdown + EPS)).alias("score"), (F.col("day_pnl") + F.col("carried")).alias("earned")
+    )
+    best = scored.groupBy("symbol", "day").agg(F.max(F.struct("score", (-F.col("param_id")).alias("minus_id"), "earned")).alias("best"))
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    chosen = dates.withColumn("_n", F.row_number().over(by_day)).filter("_n > 1").join(best, ["symbol", "day"], "left")
+    return chosen.select(
+        "symbol",
+        "day",
+        F.coalesce(-F.col("best.minus_id"), F.lit(first_param)).cast("long").alias("param_id"),
+        F.coalesce("best.score", F.lit(0.0)).alias("train_score"),
+        F.coalesce("best.earned", F.lit(0.0)).alias("day_pnl"),
+    ).withColumn("total_pnl", F.sum("day_pnl").over(by_day))
+
+
 def with_idle_symbols(scores: DataFrame, params: DataFrame, history: DataFrame) -> DataFrame:
     """A row for every candidate and symbol: zeros where a history was too short to trade."""
     pairs = history.select("symbol").distinct().crossJoin(params.select(F.col("param_id").cast("long")))

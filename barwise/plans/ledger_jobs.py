@@ -12,6 +12,7 @@ from barwise.functions.scans import ROW, number_rows
 from barwise.operators import ledger as led
 from barwise.operators.signals import action_of
 from barwise.plans import inputs
+from barwise.plans.model_jobs import history_votes, signal_model
 from barwise.plans.signal_jobs import consensus_frame, vote_sum
 from barwise.session import input_fingerprint, read_table, work_dir
 
@@ -69,29 +70,60 @@ def confidence_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.events
 
 
-def research_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def research_bars(spark: SparkSession, data_dir: str, model_votes: DataFrame | None = None) -> DataFrame:
     """History bars from zero-based row 46 on, with the research consensus."""
     hist = inputs.history(spark, data_dir).select("symbol", "ts", "close")
     numbered = number_rows(hist, ["symbol"], "ts")
-    cons = vote_sum(spark, data_dir).select("symbol", "ts", "consensus")
+    cons = vote_sum(spark, data_dir, model_votes).select("symbol", "ts", "consensus")
     return numbered.filter(F.col(ROW) >= F.lit(FIRST_RESEARCH_ROW)).join(cons, ["symbol", "ts"]).select(
         "symbol", "ts", "close", F.col("consensus").cast("double")
     )
 
 
-def evaluate_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest of every candidate rule set on every symbol."""
-    params = read_table(spark, data_dir, "strategy_params")
+def backtested_days(bars: DataFrame, params: DataFrame) -> DataFrame:
+    """Stored day summaries of every candidate rule set on every symbol."""
+    spark = bars.sparkSession
     ids = [r[0] for r in params.select("param_id").orderBy("param_id").collect()]
-    path = os.path.join(work_dir(spark, "evaluate_strategies"), "days")
-    bars = research_bars(spark, data_dir)
+    path = os.path.join(work_dir(spark, "backtested_days"), "days")
     for batch in led.batched(ids, led.MAX_PARAMS):
         arrays = led.params_arrays(params.filter(F.col("param_id").between(batch[0], batch[-1])))
         led.backtest_days(bars, arrays).write.mode("append").parquet(path)
-    days = spark.read.parquet(path) if ids else led.backtest_days(bars, led.params_arrays(params))
+    return spark.read.parquet(path) if ids else led.backtest_days(bars, led.params_arrays(params))
+
+
+def evaluate_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest of every candidate rule set on every symbol."""
+    params = read_table(spark, data_dir, "strategy_params")
+    days = backtested_days(research_bars(spark, data_dir), params)
     return led.with_idle_symbols(led.combine_days(days), params, inputs.history(spark, data_dir))
 
 
+def walk_forward_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades each day with the rule set that did best on the days before it."""
+    params = read_table(spark, data_dir, "strategy_params")
+    days = backtested_days(research_bars(spark, data_dir), params)
+    dates = inputs.history(spark, data_dir).select("symbol", F.to_date("ts").alias("day")).distinct()
+    return led.walk_forward(days, dates, params.agg(F.min("param_id")).first()[0])
+
+
+def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtests every rule set on the votes of the saved classifier.
+
+    The classifier is loaded from storage (and trained only if there is none), scores
+    the whole history once, and its votes are stored for all candidates. The ranked
+    table is stored with the path of the model.
+    """
+    root = work_dir(spark, "model_backtest")
+    model = signal_model(spark, data_dir)
+    params = read_table(spark, data_dir, "strategy_params")
+    votes = history_votes(spark, data_dir, model)
+    votes.write.parquet(os.path.join(root, "votes"))
+    days = backtested_days(research_bars(spark, data_dir, spark.read.parquet(os.path.join(root, "votes"))), params)
+    ranked = led.rank_scores(led.with_idle_symbols(led.combine_days(days), params, inputs.history(spark, data_dir)))
+    ranked.withColumn("model", F.lit(model and model.path)).write.parquet(os.path.join(root, "ranked"))
+    return spark.read.parquet(os.path.join(root, "ranked")).select("param_id", "symbol", "total_pnl", "max_drawdown", "score", "rank")
+
+
 def best_params(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` highest-scoring parameter rows per symbol."""
     ranked = led.rank_scores(evaluate_strategies(spark, data_dir))

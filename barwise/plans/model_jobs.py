@@ -90,6 +90,18 @@ def signal_model(spark: SparkSession, data_dir: str) -> mdl.SavedClassifier | No
     return mdl.load_classifier(spark, saved[-1], preset.columns, preset.length) if saved else None
 
 
+def history_votes(spark: SparkSession, data_dir: str, model: mdl.SavedClassifier | None) -> DataFrame:
+    """The saved classifier's vote on each bar of the history, from the rows before
+    it, as in training. No model gives no votes."""
+    preset = win.PRESETS["full"]
+    windows = win.feature_windows(inputs.history(spark, data_dir), preset.columns, preset.length, False)
+    if model is None:
+        return windows.select("symbol", "ts", F.lit(0).alias("vote")).limit(0)
+    z = win.with_zscore(windows, "x", "z", len(preset.columns)).withColumn("z", F.col("z").cast("array<array<float>>"))
+    scored = mdl.predict_probs(model.classifier, mdl.flat_features(z, "z")).withColumn("model_version", F.lit(model.path))
+    return class_votes(scored).select("symbol", "ts", "probs", "vote", "confidence", "meta")
+
+
 def search_base(hist: DataFrame, max_length: int, horizons: list[int]) -> DataFrame:
     """Per history row in the row-block layout (with ``max_length`` warm-up
     rows per block): the model features, ``atr_rel`` and forward returns for

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barwise.functions.numeric import argmax_index
@@ -11,8 +13,9 @@ from barwise.operators.indicators import indicator_matrix
 from barwise.operators.signals import bar_signals
 from barwise.operators.windows import label_atr
 from barwise.plans import inputs
-from barwise.session import read_table
-from barwise.sources.bars import first_seen_bars, ohlc_multi
+from barwise.session import read_table, work_dir
+from barwise.sources.bars import ohlc_multi
+from barwise.sources.history import INDICATOR_COLUMNS, VALUE_COLUMNS
 from barwise.sources.messages import encode
 
 
@@ -21,11 +24,6 @@ def ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return ohlc_multi(read_table(spark, data_dir, "ticks"), [1, 15])
 
 
-def first_per_bar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first observation of each bar, as the live feed publishes it."""
-    return first_seen_bars(read_table(spark, data_dir, "bar_polls"))
-
-
 def last_n_bars(spark: SparkSession, data_dir: str, n: int = 400) -> DataFrame:
     """The live lookback buffer: the latest ``n`` bars of each symbol."""
     return quality.last_n(inputs.bars(spark, data_dir), n)
@@ -110,3 +108,33 @@ def classifier_metrics(spark: SparkSession, data_dir: str, horizon: int = 3, mul
         F.avg((argmax_index(F.col("probs")) == F.col("label").cast("int")).cast("double")).alias("accuracy"),
         F.avg(-F.log(F.greatest(p_label, F.lit(1e-7)))).alias("cross_entropy"),
     )
+
+
+def feature_parity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the history's features are from what the live formulas give.
+
+    Compares the features that models train on, per symbol, wherever both sides have a
+    finite value for the same minute. ``drift`` is the mean absolute difference in
+    standard deviations of the history's values. Written beside the report: the history
+    with features as the live system computes them, and its minutes without a bar.
+    """
+    columns = list(INDICATOR_COLUMNS)
+    hist = inputs.history(spark, data_dir)
+    live = indicator_matrix(inputs.bars(spark, data_dir), columns=columns).select("symbol", "ts", F.struct(*columns).alias("live"))
+    root = work_dir(spark, "feature_parity")
+    hist.join(live, ["symbol", "ts"], "left").write.parquet(os.path.join(root, "both"))
+    both = spark.read.parquet(os.path.join(root, "both"))
+    as_live = [F.col(f"live.{c}").alias(c) if c in columns else F.col(c) for c in VALUE_COLUMNS]
+    again = both.filter("live is not null").select("symbol", F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts_text"), *as_live)
+    again.write.parquet(os.path.join(root, "history_rows.parquet"))
+    both.filter("live is null").select("symbol", "ts").write.parquet(os.path.join(root, "minutes_without_bar"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("then"), F.col(f"live.{c}").alias("now")) for c in columns])
+    finite = (F.abs("then") < float("inf")) & (F.abs("now") < float("inf"))
+    long = both.select("symbol", F.explode(pairs).alias("p")).select("symbol", "p.*")
+    then, diff = F.when(finite, F.col("then")), F.when(finite, F.col("now") - F.col("then"))
+    return long.groupBy("symbol", "feature").agg(
+        F.count(diff).alias("n"),
+        F.avg(diff).alias("mean_diff"),
+        F.avg(F.abs(diff)).alias("mean_abs_diff"),
+        (F.avg(F.abs(diff)) / (F.stddev_pop(then) + 1e-9)).alias("drift"),
+    )

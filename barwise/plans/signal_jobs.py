@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barwise.functions.scans import asof_join
 from barwise.operators import signals as sig
+from barwise.operators.windows import forward_return
 from barwise.plans import inputs
 from barwise.session import read_table, work_dir
 from barwise.sources.history import load_history
-from barwise.sources.weights import broadcast_if_small, attach_version, MAX_WEIGHT_VERSIONS
+from barwise.sources.weights import MAX_WEIGHT_VERSIONS, attach_version, broadcast_if_small, write_weight_version
 
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +110,12 @@ def consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vote_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Research consensus: momentum vote plus the model's vote at that bar."""
+def vote_sum(spark: SparkSession, data_dir: str, model_votes: DataFrame | None = None) -> DataFrame:
+    """Research consensus: momentum vote plus the model's vote at that bar (by
+    default the recorded model's)."""
     s = _signals(spark, data_dir).select("symbol", "ts", "momentum")
-    m = _model_votes(spark, data_dir).select("symbol", "ts", F.col("vote").alias("model"))
+    votes = _model_votes(spark, data_dir) if model_votes is None else model_votes
+    m = votes.select("symbol", "ts", F.col("vote").alias("model"))
     j = s.join(m, ["symbol", "ts"], "left")
     model = F.coalesce(F.col("model"), F.lit(0)).cast("int")
     return j.select(
@@ -161,6 +164,35 @@ def history_replay_signals(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
+def expert_reputation(spark: SparkSession, data_dir: str, horizon: int = 15) -> DataFrame:
+    """How often each expert's votes were right in each regime, as new weights.
+
+    A vote that is not 0 is decided by the sign of the return over the next
+    ``horizon`` rows, and its weight is twice the share of hits: guessing gives the
+    default of 1.0, as do experts without decided votes. The table is also written
+    as a new version of the weight file.
+    """
+    bars = _signals(spark, data_dir)
+    votes = sig.union_votes(sig.momentum_votes(bars), sig.guardian_votes(bars), _model_votes(spark, data_dir))
+    stored = os.path.join(work_dir(spark, "reputation_votes"), "votes")
+    votes.select("symbol", "ts", "expert_id", "vote").write.parquet(stored)
+    votes = spark.read.parquet(stored)
+    ahead = forward_return(inputs.history(spark, data_dir), horizon).filter("fwd_return <> 0")
+    decided = votes.filter("vote <> 0").join(ahead, ["symbol", "ts"]).join(bars.select("symbol", "ts", "regime_id"), ["symbol", "ts"])
+    counts = decided.groupBy(F.col("regime_id").cast("int"), "expert_id").agg(
+        F.count("*").alias("decided"), F.count_if(F.signum("vote") == F.signum("fwd_return")).alias("hits")
+    )
+    regimes = votes.select("expert_id").distinct().withColumn("regime_id", F.explode(F.sequence(F.lit(0), F.lit(len(sig.REGIME_COLUMNS) - 1))))
+    table = regimes.join(counts, ["regime_id", "expert_id"], "left").fillna(0, ["decided", "hits"])
+    table = table.select("regime_id", "expert_id", "decided", "hits", F.coalesce(F.try_divide(2.0 * F.col("hits"), F.col("decided")), F.lit(1.0)).alias("weight"))
+    root = work_dir(spark, "expert_reputation")
+    table.write.parquet(os.path.join(root, "table"))
+    table = spark.read.parquet(os.path.join(root, "table"))
+    newest = read_table(spark, data_dir, "weight_files").agg(F.max("version_id")).first()[0]
+    write_weight_version(table, os.path.join(root, "weight_files.parquet"), (newest or 0) + 1)
+    return table
+
+
 def weight_matrix_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid weight-file version as (version, regime, expert, weight)."""
     return inputs.weights(spark, data_dir)
@@ -171,10 +203,8 @@ def signal_hit_rate(spark: SparkSession, data_dir: str, horizon: int = 15) -> Da
     and action, the signals with a bar ``horizon`` rows ahead, the hits (a
     BUY followed by a higher close, a SELL by a lower one), the hit rate and
     the mean return in the signal's direction."""
-    from barwise.operators.windows import forward_return as fwd
-
     signals = sig.entry_signals(consensus_frame(spark, data_dir))
-    ahead = fwd(inputs.history(spark, data_dir), horizon).filter(F.col("fwd_return").isNotNull())
+    ahead = forward_return(inputs.history(spark, data_dir), horizon).filter(F.col("fwd_return").isNotNull())
     j = signals.join(ahead, ["symbol", "ts"])
     signed = F.when(F.col("action") == "BUY", F.col("fwd_return")).otherwise(-F.col("fwd_return"))
     return j.groupBy("symbol", "action").agg(

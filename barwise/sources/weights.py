@@ -45,6 +45,20 @@ def parse_weight_files(files: DataFrame) -> DataFrame:
     )
 
 
+def write_weight_version(weights: DataFrame, path: str, version_id: int) -> None:
+    """Adds ``(regime_id, expert_id, weight)`` rows as a new version of the weight file.
+
+    The version is one row in one new file, which appears at once when it is
+    complete; until then the version before it holds.
+    """
+    experts = weights.groupBy(F.col("regime_id").cast("string").alias("regime")).agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("expert_id", "weight")))).alias("experts")
+    )
+    body = F.to_json(F.map_from_entries(F.collect_list(F.struct("regime", "experts"))))
+    version = experts.agg(body.alias("body")).select(F.lit(version_id).cast("long").alias("version_id"), F.current_timestamp().alias("written_at"), "body")
+    version.coalesce(1).write.mode("append").parquet(path)
+
+
 def version_intervals(weights: DataFrame) -> DataFrame:
     """``(version_id, valid_from, valid_to)``: each valid, non-empty version is
     in force from its ``written_at`` until the next one is written."""
