@@ -71,8 +71,7 @@ def test_quality_counts_and_verdicts(spark, docs):
 
 
 def test_scores_equal_the_base_formula(docs):
-    training = docs.where("doc_id % 10 <> 0")
-    rows = {r.doc_id: r for r in text_scores.scored_documents(docs, training).collect()}
+    rows = {r.doc_id: r for r in text_scores.scored_documents(docs, F.col("doc_id") % 10 != 0).collect()}
     tokens = {i: WORD.findall(lower(text)) + [None] for i, text in texts(docs).items()}
     counts = Counter(t for i, own in tokens.items() if i % 10 for t in own)
     total = sum(counts.values())
@@ -83,11 +82,37 @@ def test_scores_equal_the_base_formula(docs):
         assert rows[i].score < 0
 
 
-def test_tables_of_rare_words_give_the_same_base_score(docs, monkeypatch):
-    whole = {r.doc_id: r.base_score for r in text_scores.scored_documents(docs, docs).collect()}
-    monkeypatch.setattr(text_scores, "COMMON_WORDS", 5)
-    joined = {r.doc_id: r.base_score for r in text_scores.scored_documents(docs, docs).collect()}
-    assert joined == pytest.approx(whole, rel=1e-9)
+def test_small_blocks_and_shards_give_the_same_scores(docs, monkeypatch):
+    whole = {r.doc_id: (r.base_score, r.score) for r in text_scores.scored_documents(docs, F.lit(True)).collect()}
+    monkeypatch.setattr(text_scores, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(text_scores, "SHARD_WORDS", 5_000)
+    dealt = {r.doc_id: (r.base_score, r.score) for r in text_scores.scored_documents(docs, F.lit(True)).collect()}
+    assert all(dealt[i] == pytest.approx(scores, rel=1e-4) for i, scores in whole.items())
+
+
+def test_word_order_and_rare_words_count(spark):
+    """Made-up phrases that recur: held-out texts beat word frequencies, and shuffling costs them."""
+    rng = random.Random(12)
+    phrases = [sentence(rng, "en", 6) for _ in range(40)]
+    texts = [" ".join(rng.choices(phrases, k=12)) for _ in range(120)]
+    shuffled = []
+    for text in texts[:20]:
+        words = text.split(" ")
+        rng.shuffle(words)
+        shuffled.append(" ".join(words))
+    rows = [(i, text, i >= 20) for i, text in enumerate(texts)] + [(1000 + i, text, False) for i, text in enumerate(shuffled)]
+    rows += [(2000, "thonly", True), (2001, "thonly", False), (2002, "thanly", False)]
+    scores = {r.doc_id: r for r in text_scores.scored_documents(spark.createDataFrame(rows, "doc_id long, text string, learned boolean"), F.col("learned")).collect()}
+    for i in range(20):
+        assert scores[1000 + i].score < scores[i].score and scores[i].score > scores[i].base_score
+    assert scores[2001].score > scores[2002].score
+
+
+def test_probabilities_of_all_next_words_add_up_to_one():
+    model = text_scores.WordModel(None, 10, 0.2, np.full(48, 0.3))
+    word, pair = np.array([6, 3, 1, 0]), np.array([2, 1, 0, 0])
+    spelling = np.log10([0.1, 0.2, 0.3, 0.4])
+    assert (10 ** model.log10(word, spelling, pair, np.full(4, 3))).sum() == pytest.approx(1)
 
 
 def test_languages_are_told_apart(docs):
@@ -200,7 +225,7 @@ def test_empty_tables_give_empty_results(spark):
     for result in (
         near_duplicates.near_duplicate_components(none),
         quality.judged_documents(none, tokenizer_file("piece_bpe_32k.model")),
-        text_scores.scored_documents(none, none),
+        text_scores.scored_documents(none, F.lit(True)),
         language.predicted_languages(none, language.train(none)),
         token_store.read_shards(spark, path),
         packing.packed_documents(none, tokenizer_file("word_bpe_49k.json")),
