@@ -109,10 +109,10 @@ def test_word_order_and_rare_words_count(spark):
 
 
 def test_probabilities_of_all_next_words_add_up_to_one():
-    model = text_scores.WordModel(None, 10, 0.2, np.full(48, 0.3))
+    model = text_scores.WordModel(None, 10, 0.2)
     word, pair = np.array([6, 3, 1, 0]), np.array([2, 1, 0, 0])
     spelling = np.log10([0.1, 0.2, 0.3, 0.4])
-    assert (10 ** model.log10(word, spelling, pair, np.full(4, 3))).sum() == pytest.approx(1)
+    assert (10 ** model.log10(word, spelling, pair, np.full(4, 3), np.full(48, 0.3))).sum() == pytest.approx(1)
 
 
 def test_languages_are_told_apart(docs):
