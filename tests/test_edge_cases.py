@@ -62,3 +62,27 @@ def test_symbols_too_short_to_trade_score_zero(spark):
     history = spark.createDataFrame([("A",), ("B",), ("B",)], "symbol string")
     rows = {(r.param_id, r.symbol): r.score for r in ledger.with_idle_symbols(scores, params, history).collect()}
     assert rows == {(1, "A"): 3.0, (2, "A"): 0.0, (1, "B"): 0.0, (2, "B"): 0.0}
+
+
+def test_invalid_scores_beside_a_valid_one_change_nothing(spark):
+    """Made-up rows of one bar: NaN, nulls, two and four values, and an older model."""
+    import datetime as dt
+
+    from barwise.sources.scores import clean_scores
+
+    ts, nan = dt.datetime(2026, 3, 2), float("nan")
+    rows = [("A", "2", [nan, 0.5, 0.5]), ("A", "2", [0.9, 0.1]), ("A", "2", [0.9, 0.0, 0.1, 0.0]), ("A", "2", None), ("A", "2", [None, 0.5, 0.5]),
+            ("A", "2", [0.25, 0.25, 0.5]), ("A", "2", [0.25, 0.5, 0.25]), ("A", "1", [1.0, 0.0, 0.0]), ("B", "1", [1.0, 0.0, 0.0]), ("B", "2", [nan, 0.0, 1.0])]
+    scores = spark.createDataFrame([(s, ts, v, p) for s, v, p in rows], "symbol string, ts timestamp, model_version string, probs array<float>")
+    assert [(r.symbol, r.model_version, r.probs) for r in clean_scores(scores).collect()] == [("A", "2", [0.25, 0.5, 0.25])]
+
+
+def test_text_after_a_json_object_makes_it_invalid(spark):
+    from pyspark.sql import functions as F
+
+    from barwise.sources.messages import is_json_object
+
+    good = ['{"a": 1}', ' {"a": "]"} ', "{}", '{"a": [1, {"b": 2}]}']
+    bad = ['{"a": 1}]', '{"a": 1}] x', '{"a": 1},5]', '{"a": 1} x', '{"a": 1}{}', '{"a": 1', "[1]", "1", "", None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert {r.t for r in df.filter(is_json_object(F.col("t"))).collect()} == set(good)
