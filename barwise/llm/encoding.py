@@ -35,10 +35,12 @@ class WordEncoder:
     ``encode`` turns a list of strings into lists of ids, and ``cut`` a run of
     texts into pieces that the tokenizer never joins. ``keeps_space`` tells
     whether white space belongs to the word after it (byte-level tokenizers)
-    or is dropped.
+    or is dropped. Texts near one of the ``markers`` (strings that have an id of
+    their own) are encoded as they are.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keeps_space: bool, cut: Callable[[TextRun], Words]):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keeps_space: bool, cut: Callable[[TextRun], Words], markers: list[str]):
+        self.markers = [marker.encode() for marker in markers]
         self.encode_strings = encode
         self.cut = cut
         self.keeps_space = keeps_space
@@ -68,9 +70,10 @@ class WordEncoder:
         parts, counts = [], []
         for run in text_runs(column):
             text = run.data.tobytes()
-            if self.keeps_space and (b"\xc2" in text or b"\xe2" in text or b"\xe1" in text or b"\xe3" in text or any(c in text for c in b"\x1c\x1d\x1e\x1f")):
+            marked = any(marker in text for marker in self.markers)
+            if marked or self.keeps_space and (b"\xc2" in text or b"\xe2" in text or b"\xe1" in text or b"\xe3" in text or any(c in text for c in b"\x1c\x1d\x1e\x1f")):
                 strings = [text[a:b].decode() for a, b in zip(run.offsets[:-1], run.offsets[1:])]
-                if any(c in s for s in strings for c in _ODD_SPACE):
+                if marked or any(c in s for s in strings for c in _ODD_SPACE):
                     encoded = [np.array(ids, np.uint32) for ids in self.encode_strings(strings)]
                     parts.extend(encoded)
                     counts.extend(map(len, encoded))
@@ -97,12 +100,12 @@ class WordEncoder:
 @lru_cache(maxsize=2)
 def word_encoder(path: str, keeps_space: bool) -> WordEncoder:
     """The encoder of a ``tokenizers`` file, one per worker process. Strings of
-    special tokens inside a text are ordinary text."""
+    special tokens inside a text get the special token's id, as in the plain library call."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    markers = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     cut = split_before_spaces if keeps_space else partial(split_words, at_punctuation=True)
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], keeps_space, cut)
+    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], keeps_space, cut, markers)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
