@@ -18,17 +18,19 @@ RECORDS_PER_FILE = 1024
 CHILDREN = 16
 
 
-def warc_records(pages: DataFrame) -> DataFrame:
-    """Pages (page_id, url, html) as WARC response records: file, offset, length, page_id and record.
+def warc_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+    """Pages (page_id, url, html) as WARC resource records: file, offset, length, page_id and record.
 
-    Files hold about a thousand records in order of page_id. A null url or page
-    is empty; equal page_ids keep all their rows.
+    ``date`` is when the pages were captured; the format asks for one. Files hold
+    about a thousand records in order of page_id. A null url or page is empty;
+    equal page_ids keep all their rows.
     """
     url, html = F.coalesce("url", F.lit("")), F.coalesce("html", F.lit(""))
     lines = [
         F.lit("WARC/1.0"),
         F.lit("WARC-Type: resource"),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(">")),
+        F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), url),
         F.lit("Content-Type: text/html; charset=utf-8"),
         F.concat(F.lit("Content-Length: "), F.octet_length(html).cast("string")),
@@ -104,8 +106,10 @@ def damaged_records(original: DataFrame, copy: DataFrame) -> DataFrame:
     file_levels = _levels_above((last_place or 0) + 1)
     trees = [hash_tree(record_leaves(records, index), (last_file or 0) + 1, file_levels) for records in (original, copy)]
     top = len(trees[0]) - 1
-    wrong = _differing(trees[0][top], trees[1][top])
+    wrong = tables.stored(_differing(trees[0][top], trees[1][top]), "differing")
     for level in range(top - 1, -1, -1):
+        if wrong.isEmpty():  # equal roots: nothing below them differs
+            break
         if level >= file_levels:
             parent = (F.expr(f"file div {CHILDREN}"), F.lit(0).cast("long"))
         else:
@@ -115,6 +119,6 @@ def damaged_records(original: DataFrame, copy: DataFrame) -> DataFrame:
             tree[level].withColumns({"up_file": parent[0], "up_at": parent[1]}).join(above, ["up_file", "up_at"], "left_semi").select("file", "at", "hash")
             for tree in trees
         )
-        wrong = _differing(one, other)
+        wrong = tables.stored(_differing(one, other), "differing")
     damage = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("changed")
     return wrong.join(index, ["file", "at"]).select("file", "offset", "length", "page_id", damage.alias("damage"))
