@@ -3,8 +3,9 @@
 A template is a black box from messages to text. Successive prefixes of a
 conversation are rendered; what a render adds to the one before is the span of
 its last turn. A template that changes earlier output is detected, and the
-changed part then belongs to the turn that changed it. Inside a turn's span, its
-text is located by rendering the turn again with a marker character as its text.
+changed part then belongs to the turn that changed it. A turn's text is located
+by rendering again with a marker character in its place; where earlier output
+changed, this is done in the final output, so that texts which moved stay known.
 
 A template may look at all turns of a conversation, so a conversation is rendered
 as a whole. Only a template that declares its turns ``local`` gets long
@@ -18,7 +19,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pandas as pd
@@ -29,7 +30,6 @@ from pyspark.sql import functions as F
 from barwise.llm import tables
 
 BLOCK_TURNS = 8
-MARKER = "\x01"
 _BATCH_CHARS = 4 << 20
 _BLOCKS = pa.schema(
     {
@@ -98,27 +98,45 @@ def _common_prefix(a: str, b: str) -> int:
     return low
 
 
+def _unused_character(text: str) -> str:
+    """A private-use character that the text doesn't hold."""
+    return next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+
+
+def _own_text(template: Template, messages: list[tuple[str, str]], k: int, rendered: str, start: int, marker: str) -> tuple[int, int] | None:
+    """Where the text of turn ``k`` first lies in ``rendered``, at ``start`` or later; None if it isn't there."""
+    probe = template.render(messages[:k] + [(messages[k][0], marker)] + messages[k + 1 :])
+    head = probe.find(marker, start)
+    if head < 0 or not rendered.startswith(probe[:head]):
+        return None
+    return head, head + 1 + (len(rendered) - len(probe)) // probe.count(marker)
+
+
 def turn_spans(template: Template, before: list[tuple[str, str]], messages: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int, int, int]], bool]:
     """Render ``messages`` after ``before``, one prefix at a time.
 
     Returns the new text; for each turn where it starts and ends, and where its
-    own text does; and whether the template rewrote earlier output.
+    own text does; and whether the template rewrote earlier output. A text that
+    the final output no longer holds has an empty span.
     """
     skip = template.render(before) if before else ""
+    marker = _unused_character("".join(chain.from_iterable(before + messages)))
     last, spans, rewrites = skip, [], False
-    for k, (role, text) in enumerate(messages):
-        earlier = before + messages[:k]
-        now = template.render(earlier + [(role, text)])
+    for k in range(len(messages)):
+        known = before + messages[: k + 1]
+        now = template.render(known)
         start = len(last)
         if not now.startswith(last):
             rewrites, start = True, _common_prefix(last, now)
             spans = [tuple(min(x, start) for x in span) for span in spans]
-        probe = template.render(earlier + [(role, MARKER)])
-        head = probe.find(MARKER, start)
-        tail = len(probe) - head - 1
-        own = (head, len(now) - tail) if head >= 0 else (start, len(now))
-        spans.append((start, len(now), *own))
+        own = _own_text(template, known, len(known) - 1, now, start, marker)
+        spans.append((start, len(now), *(own or (start, start))))
         last = now
+    if rewrites:
+        everything = before + messages
+        for k, (start, end, _, _) in enumerate(spans):
+            own = _own_text(template, everything, len(before) + k, last, 0, marker)
+            spans[k] = (start, end, *(own or (start, start)))
     cut = _common_prefix(skip, last)
     return last[cut:], [tuple(x - cut for x in span) for span in spans], rewrites
 

@@ -59,12 +59,25 @@ def test_templates_see_the_whole_conversation(spark):
     blocks = chat_format.formatted_blocks(talk, Template(system_last, str, str)).orderBy("block").collect()
     assert "".join(b.formatted for b in blocks) == system_last(turns)
     assert [role for b in blocks for role in b.roles] == [role for role, _ in turns]
+    learned = [b.formatted[span[2] : span[3]] for b in blocks for role, span in zip(b.roles, b.spans) if role == "assistant"]
+    assert learned == [text for role, text in turns if role == "assistant"]
+
+
+def test_texts_are_located_beside_odd_roles_and_in_stripping_templates():
+    def stripping(messages):
+        return "".join(f"[{role}:{text.strip()}]" for role, text in messages)
+
+    # Made-up turns; the roles hold characters that could be mistaken for a marker.
+    turns = [("\x01", " one "), ("\ue000", "two\n"), ("c", "")]
+    text, spans, rewrites = chat_format.turn_spans(Template(stripping, str, str), [], turns)
+    assert not rewrites and [text[a:b] for _, _, a, b in spans] == ["one", "two", ""]
 
 
 def test_audit_finds_exactly_the_damage(spark):
     rows = [(i, f"http://example.com/{i}", "<p>é</p>" * (i % 9)) for i in range(3000)] + [(5000, None, None)]
     records = archive_audit.warc_records(spark.createDataFrame(rows, "page_id long, url string, html string")).cache()
     assert archive_audit.damaged_records(records, records).count() == 0
+    assert "\r\nWARC-Date: " in records.first().record
     copy = records.where("page_id <> 17").withColumn("record", F.when(F.col("page_id").isin(5, 2999), F.concat(F.lit("w"), F.expr("substring(record, 2)"))).otherwise(F.col("record")))
     found = {(r.page_id, r.damage) for r in archive_audit.damaged_records(records, copy).collect()}
     assert found == {(17, "missing"), (5, "changed"), (2999, "changed")}
@@ -81,3 +94,15 @@ def test_audit_finds_records_that_only_the_copy_has(spark):
         copy = copy.union(records.where(F.col("page_id") == page_id).withColumns({"file": file, "offset": offset, "page_id": F.lit(-page_id).cast("long")}))
     assert {(r.page_id, r.damage) for r in archive_audit.damaged_records(records, copy).collect()} == {(-7, "extra"), (-8, "extra"), (-9, "extra")}
     assert archive_audit.damaged_records(records.where("false"), records).count() == 2000
+
+
+def test_plan_of_an_audit_does_not_grow_with_the_tree(spark):
+    def joins(files):
+        rows = [(f, 0, 1, f, f"record {f}") for f in range(files)]
+        records = spark.createDataFrame(rows, "file long, offset long, length long, page_id long, record string").cache()
+        copy = records.withColumn("record", F.when(F.col("file") == 0, "changed").otherwise(F.col("record")))
+        found = archive_audit.damaged_records(records, copy)
+        assert [r.page_id for r in found.collect()] == [0]
+        return found._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+    assert joins(2) == joins(300)
