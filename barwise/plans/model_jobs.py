@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barwise.operators import models as mdl
 from barwise.operators import windows as win
+from barwise.operators.networks import fit_network, predictor
 from barwise.operators.signals import class_votes
 from barwise.plans import inputs
 from barwise.session import input_fingerprint, read_table, work_dir
@@ -19,7 +20,7 @@ TRIAL_THREADS = 4
 SEARCH_SAMPLES = 150_000
 # Part of the name of stored search results; change it when the way a trial
 # is scored changes, so that stale results are not resumed.
-SEARCH_VERSION = "trial-logreg-4"
+SEARCH_VERSION = "trial-network-1"
 
 
 def score_windows(spark: SparkSession, data_dir: str, make_predict_fn=None) -> DataFrame:
@@ -133,19 +134,20 @@ def run_trial(spark: SparkSession, base: DataFrame, trial: dict, samples: int =
         "symbol", "ts", "x", win.label_col(F.col("_r"), F.col("atr_rel") * F.lit(float(trial["atr_mult"]))).alias("label")
     )
     ds = win.with_zscore(ds, "x", "z", len(cols)).drop("x").withColumnRenamed("z", "x")
-    split = mdl.flat_features(win.holdout_split(ds, 0.1, keep_position=True)).persist(StorageLevel.DISK_ONLY)
+    split = win.holdout_split(ds, 0.1, keep_position=True).persist(StorageLevel.DISK_ONLY)
     try:
         train = mdl.draw_weights_by_position(split.filter(F.col("split") == "train"), samples, int(trial["trial_id"]))
         train = train.persist(StorageLevel.DISK_ONLY)
         valid = split.filter(F.col("split") == "validation")
         n_train, n_valid = train.count(), valid.count()
-        if n_train == 0 or n_valid == 0:
+        if n_valid == 0:
             return {"trial_id": int(trial["trial_id"]), "n_valid": n_valid, "majority_rate": None, "val_accuracy": None}
-        model = mdl.fit_classifier(train, max_iter=max(1, int(trial["epochs"])) * 5, weight_col="weight")
-        m = mdl.class_metrics(mdl.predict_probs(model, valid), []).first()
+        values = n * len(cols)
+        network = fit_network(train, values, int(trial["hidden_units"]), float(trial["learning_rate"]), int(trial["epochs"]), int(trial["trial_id"]))
+        m = mdl.class_metrics(mdl.score_windows(valid, predictor(network), "x", values), []).first()
         train.unpersist()
         return {"trial_id": int(trial["trial_id"]), "n_valid": int(m["n"]), "majority_rate": float(m["majority_rate"]),
-                "val_accuracy": float(m["accuracy"])}
+                "val_accuracy": float(m["accuracy"]) if n_train else None}
     finally:
         split.unpersist()
 

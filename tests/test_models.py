@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from barwise.operators import models as mdl
+from barwise.operators import networks
 from barwise.operators import windows as win
 
 
@@ -30,6 +31,41 @@ def test_classifier_recovers_planted_signal(spark):
     assert m["validation"].cross_entropy > 0
 
 
+def test_network_gradients_equal_finite_differences():
+    rng = np.random.default_rng(2)
+    x, label = rng.normal(size=(7, 4)), rng.integers(0, 3, 7)
+    network = [a.astype(float) + 0.01 for a in networks.new_network(4, 5)]
+
+    def loss():
+        return -np.log(networks.class_probabilities(network, x)[1][np.arange(7), label]).mean()
+
+    for a, gradient in zip(network, networks.gradients(network, x, label)):
+        for at in np.ndindex(a.shape):
+            a[at] += 1e-6
+            up = loss()
+            a[at] -= 2e-6
+            assert abs((up - loss()) / 2e-6 - gradient[at]) < 1e-6
+            a[at] += 1e-6
+
+
+def test_network_learns_and_its_settings_matter(spark):
+    ds = win.holdout_split(_planted(spark, n=1500), 0.2).cache()
+    train, valid = ds.filter("split = 'train'"), ds.filter("split = 'validation'")
+
+    def fitted(hidden_units, learning_rate):
+        network = networks.fit_network(train, 15, hidden_units, learning_rate, epochs=6, partitions=2)
+        return network, mdl.class_metrics(mdl.score_windows(valid, networks.predictor(network), "x", 15), []).first()
+
+    network, m = fitted(16, 0.01)
+    assert m.accuracy > m.majority_rate + 0.3
+    again, _ = fitted(16, 0.01)
+    assert all(np.array_equal(a, b) for a, b in zip(network, again))
+    assert fitted(16, 0.0001)[1].cross_entropy > m.cross_entropy + 0.1
+    assert fitted(2, 0.01)[1].cross_entropy != m.cross_entropy
+    untouched = networks.fit_network(train.limit(0), 15, 4, 0.01, epochs=2)
+    assert all(np.array_equal(a, b) for a, b in zip(untouched, networks.new_network(15, 4)))
+
+
 def test_draw_weights_count_exactly_n(spark):
     ds = _planted(spark, n=200)
     drawn = mdl.draw_weights(ds, 5000, seed=9)
