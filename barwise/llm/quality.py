@@ -47,7 +47,7 @@ def _piece_encoder(path: str) -> tuple[WordEncoder, np.ndarray]:
 
     model = SentencePieceProcessor(model_file=path)
     is_byte = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
-    return WordEncoder(lambda words: model.encode(words, num_threads=1), False, split_words), is_byte
+    return WordEncoder(lambda words: model.encode(words, num_threads=1), False, split_words, []), is_byte
 
 
 def _per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
