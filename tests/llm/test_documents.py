@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import WORD, documents, empty, lower, sentence
 from pyspark.sql import functions as F
@@ -206,6 +207,57 @@ def test_every_item_of_a_large_benchmark_is_found(spark):
     assert found == {(i, i) for i, _ in items}
 
 
+def found_locally(index, rows):
+    """Leaks found in this process, so that a test can change the thresholds."""
+    batch = pa.RecordBatch.from_pydict({"doc_id": [i for i, _ in rows], "text": [text for _, text in rows]})
+    return {(r["doc_id"], r["item_id"]) for found in decontamination._search(index)(iter([batch])) for r in found.to_pylist()}
+
+
+def test_paraphrases_that_share_no_rare_word_are_found(spark, monkeypatch):
+    rng = random.Random(4)
+    common = [f"common{i}" for i in range(16)]
+    topics = [[f"topic{t}word{i}" for i in range(60)] for t in range(8)]
+
+    def prose(words, n):
+        """Made-up text: each second word is a common one, in a fixed order."""
+        return " ".join(f"{common[i % 16]} {rng.choice(words)}" for i in range(n))
+
+    corpus = [(i, prose(topics[i % 8], 64)) for i in range(400)]
+    items = [(t, prose(topic[:30], 12), f"answer{t} given") for t, topic in enumerate(topics)]
+    reworded = [(1000 + t, f"{prose(topic[30:], 12)} answer{t} given") for t, topic in enumerate(topics)]
+    docs = spark.createDataFrame(corpus + reworded, "doc_id long, text string")
+    index = decontamination.build_index(spark.createDataFrame(items, "item_id long, text string, answer string"), docs)
+    assert index.axes.shape[1] <= decontamination.AXES
+    assert found_locally(index, corpus + reworded) == {(1000 + t, t) for t in range(8)}
+    monkeypatch.setattr(decontamination, "MIN_LATENT", 2)  # TF-IDF alone
+    assert found_locally(index, corpus + reworded) == set()
+
+
+def test_search_finds_what_comparing_everything_finds(spark, docs, monkeypatch):
+    rng = random.Random(8)
+    items = [(i, sentence(rng, "en", rng.randint(12, 90))) for i in range(40)]
+    rows = list(texts(docs).items())
+    for i, item in items:
+        for copy in range(4):  # up to 45 % of the words replaced, but not those of the answer
+            words = item.split(" ")
+            changed = [sentence(rng, "en", 1) if k < len(words) - 5 and rng.random() < 0.15 * copy else w for k, w in enumerate(words)]
+            rows.append((10_000 + 10 * i + copy, f"{sentence(rng, 'en', rng.randint(0, 50))} {' '.join(changed)} {sentence(rng, 'en', 30)}"))
+    index = decontamination.build_index(spark.createDataFrame(items, "item_id long, text string"), spark.createDataFrame(rows, "doc_id long, text string"))
+    found = found_locally(index, rows)
+    monkeypatch.setattr(decontamination, "MIN_COSINE", -2)  # every window against every item
+    everything = found_locally(index, rows)
+    assert len(everything) >= 120 and found <= everything
+    assert len(found) >= 0.9 * len(everything)
+
+
+def test_long_items_are_found(spark):
+    rng = random.Random(12)
+    items = [(i, sentence(rng, "en", 2000)) for i in range(5)]
+    rows = [(i, f"{sentence(rng, 'en', 100)} {item} {sentence(rng, 'en', 100)}") for i, item in items] + [(9, sentence(rng, "en", 3000))]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(5)}
+
+
 def test_common_subsequence_equals_the_table_method():
     rng = np.random.default_rng(1)
     for _ in range(50):
