@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+#: Ticks that one task turns into bars, on average.
+TASK_TICKS = 250_000
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "tick_volume"]
 
 
@@ -108,13 +110,15 @@ def ohlc_multi(ticks: DataFrame, intervals_minutes: list[int]) -> DataFrame:
     Ticks are hash-partitioned once by symbol and the coarsest bucket; the
     exact-repeat removal and every interval's aggregation then run inside
     those partitions, since each finer bucket lies within one coarse bucket
-    when the intervals divide each other.
+    when the intervals divide each other. More ticks make more partitions,
+    not larger ones, so a task's memory doesn't grow with the table.
     """
     coarsest = max(intervals_minutes)
     if any(coarsest % m for m in intervals_minutes):
         raise ValueError("interval lengths must divide the longest one")
     cols = [c for c in ticks.columns]
-    base = ticks.withColumn("_coarse", _bucket(coarsest * 60)).repartition("symbol", "_coarse")
+    parts = ticks.count() // TASK_TICKS + 1
+    base = ticks.withColumn("_coarse", _bucket(coarsest * 60)).repartition(parts, "symbol", "_coarse")
     distinct = base.dropDuplicates(cols + ["_coarse"])
     per_interval = distinct.withColumn(
         "_iv",
