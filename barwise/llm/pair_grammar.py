@@ -13,9 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: A pair gets a symbol when it occurs at least so often in a shard.
-FREQUENT = 16
-ROUNDS = 4
+#: A pair gets a symbol when it occurs at least so often in a shard. A rule takes three
+#: integers and each occurrence saves one, so rarer pairs would make a shard larger.
+FREQUENT = 4
 _MAGIC = 0x52505331
 _SLOTS = 1 << 20
 
@@ -72,15 +72,13 @@ def compress(ids: np.ndarray) -> Grammar:
     """The grammar of a shard; ``read_range`` gives the same ids back."""
     base = int(ids.max()) + 1 if len(ids) else 0
     x, rules, length = ids.astype(np.uint64), [np.empty((0, 2), np.uint64)], np.ones(base, np.int64)
-    for _ in range(ROUNDS):
-        if len(x) < 2:
-            break
+    while len(x) > 1:
         pairs, count, at, which = _frequent_pairs(x)
         weight = np.zeros(len(x) + 2, np.int64)
         weight[at + 1] = 2 * count[which] + (at & 1)  # every other place in a run of equal pairs
         best = (weight[at + 1] > weight[at]) & (weight[at + 1] > weight[at + 2])
         at, which = at[best], which[best]
-        if len(at) <= len(x) // 25:
+        if not len(at):
             break
         used = np.bincount(which, minlength=len(pairs)) > 0
         parts = np.stack([pairs[used] >> np.uint64(32), pairs[used] & np.uint64(0xFFFFFFFF)], 1)
