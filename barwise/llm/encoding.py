@@ -16,7 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from barwise.llm.words import TextRun, Words, split_before_spaces, split_words, text_runs
 
@@ -24,6 +24,8 @@ from barwise.llm.words import TextRun, Words, split_before_spaces, split_words,
 SLOTS = 1 << 22
 #: Ids kept for the words of that table; it starts anew beyond them.
 KEPT_IDS = 12 << 20
+#: New words that are encoded in one string.
+_TOGETHER = 64
 
 #: White space that the tokenizers' patterns may know but the word cutter doesn't.
 _ODD_SPACE = "\x1c\x1d\x1e\x1f\x85\xa0                　"
@@ -36,10 +38,19 @@ class WordEncoder:
     texts into pieces that the tokenizer never joins. ``keeps_space`` tells
     whether white space belongs to the word after it (byte-level tokenizers)
     or is dropped. Texts near one of the ``markers`` (strings that have an id of
-    their own) are encoded as they are.
+    their own) are encoded as they are. One that leaves the text around it alone
+    can be given with its id as ``separator``: new words are then encoded many to a string.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keeps_space: bool, cut: Callable[[TextRun], Words], markers: list[str]):
+    def __init__(
+        self,
+        encode: Callable[[list[str]], list[list[int]]],
+        keeps_space: bool,
+        cut: Callable[[TextRun], Words],
+        markers: list[str],
+        separator: tuple[str, int] | None = None,
+    ):
+        self.separator = separator
         self.markers = [marker.encode() for marker in markers]
         self.encode_strings = encode
         self.cut = cut
@@ -51,11 +62,21 @@ class WordEncoder:
         self.size = np.zeros(SLOTS, np.int32)
         self.ids, self.used = np.empty(1 << 20, np.uint32), 0
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has."""
+        if self.separator is None:
+            encoded = self.encode_strings(words)
+            size = np.fromiter(map(len, encoded), np.int32, len(encoded))
+            return np.fromiter(chain.from_iterable(encoded), np.uint32, int(size.sum())), size
+        mark, mark_id = self.separator
+        joined = [mark.join(words[a : a + _TOGETHER]) + mark for a in range(0, len(words), _TOGETHER)]
+        ids = np.concatenate([np.array(ids, np.uint32) for ids in self.encode_strings(joined)])
+        ends = np.flatnonzero(ids == mark_id)
+        return np.delete(ids, ends), (np.diff(ends, prepend=-1) - 1).astype(np.int32)
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode new words; returns where their ids lie and how many they are."""
-        encoded = self.encode_strings(words)
-        size = np.fromiter(map(len, encoded), np.int32, len(encoded))
-        new = np.fromiter(chain.from_iterable(encoded), np.uint32, int(size.sum()))
+        new, size = self._encode_words(words)
         if self.used + len(new) > len(self.ids):
             self.ids = np.concatenate([self.ids[: self.used], np.empty(max(1 << 20, len(new)), np.uint32)])
         self.ids[self.used : self.used + len(new)] = new
@@ -97,15 +118,24 @@ class WordEncoder:
         return np.concatenate(parts) if parts else np.empty(0, np.uint32), first
 
 
+def _stands_alone(token: AddedToken, markers: list[str]) -> bool:
+    """Whether a marker is found wherever it is put, and takes nothing from the text around it."""
+    text = token.content
+    starts_inside = any(marker.endswith(text[:k]) for marker in markers for k in range(1, len(text)))
+    return token.special and not (token.lstrip or token.rstrip or token.single_word or token.normalized or starts_inside)
+
+
 @lru_cache(maxsize=2)
 def word_encoder(path: str, keeps_space: bool) -> WordEncoder:
     """The encoder of a ``tokenizers`` file, one per worker process. Strings of
     special tokens inside a text get the special token's id, as in the plain library call."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    markers = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    added = tokenizer.get_added_tokens_decoder()
+    markers = [token.content for token in added.values()]
+    separator = next(((t.content, i) for i, t in added.items() if _stands_alone(t, markers)), None)
     cut = split_before_spaces if keeps_space else partial(split_words, at_punctuation=True)
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], keeps_space, cut, markers)
+    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], keeps_space, cut, markers, separator)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -17,7 +17,7 @@ import numpy as np
 #: integers and each occurrence saves one, so rarer pairs would make a shard larger.
 FREQUENT = 4
 _MAGIC = 0x52505331
-_SLOTS = 1 << 20
+_SLOT_BITS = 20
 
 
 @dataclass
@@ -46,46 +46,57 @@ class Grammar:
 
 
 def _slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return ((left * np.uint64(0x9E3779B1) + right * np.uint64(0x85EBCA77)) >> np.uint64(7) & np.uint64(_SLOTS - 1)).astype(np.int64)
+    return (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(32 - _SLOT_BITS)
 
 
-def _frequent_pairs(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Frequent pairs and their counts, then the positions where they occur
-    and which pair that is. Of two pairs in the same hash slot one is kept."""
-    slot = _slot(x[:-1], x[1:])
-    at = np.flatnonzero((np.bincount(slot, minlength=_SLOTS) >= FREQUENT)[slot])
-    pair = x[at] << np.uint64(32) | x[at + 1]
+def _frequent_pairs(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Frequent pairs among those that begin at ``at``, and their counts; the positions
+    where they occur and which pair that is; and the positions that may hold one of them
+    later. Of two pairs in the same hash slot one is kept."""
+    slot = _slot(x[at], x[at + 1])
+    often = np.flatnonzero((np.bincount(slot, minlength=1 << _SLOT_BITS) >= FREQUENT)[slot])
+    at, slot = at[often], slot[often]
+    pair = x[at].astype(np.uint64) << np.uint64(32) | x[at + 1]
     ordered = np.sort(pair)
     starts = np.flatnonzero(ordered != np.concatenate([~ordered[:1], ordered[:-1]]))
     values, counts = ordered[starts], np.diff(np.append(starts, len(ordered)))
     values, counts = values[counts >= FREQUENT], counts[counts >= FREQUENT]
     if not len(values):
-        return values, counts, at[:0], at[:0]
-    number = np.zeros(_SLOTS, np.int32)
-    number[_slot(values >> np.uint64(32), values & np.uint64(0xFFFFFFFF))] = np.arange(len(values))
-    which = number[slot[at]]
+        return values, counts, at[:0], at[:0], at[:0]
+    number = np.zeros(1 << _SLOT_BITS, np.int32)
+    number[_slot((values >> np.uint64(32)).astype(np.uint32), values.astype(np.uint32))] = np.arange(len(values))
+    which = number[slot]
     hit = values[which] == pair
-    return values, counts, at[hit], which[hit]
+    return values, counts, at[hit], which[hit], at
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """The grammar of a shard; ``read_range`` gives the same ids back."""
+    """The grammar of a shard; ``read_range`` gives the same ids back.
+
+    A pair never becomes more frequent after the round that brought its last symbol. So
+    each round counts only around new symbols and where a frequent pair was left.
+    """
     base = int(ids.max()) + 1 if len(ids) else 0
-    x, rules, length = ids.astype(np.uint64), [np.empty((0, 2), np.uint64)], np.ones(base, np.int64)
-    while len(x) > 1:
-        pairs, count, at, which = _frequent_pairs(x)
-        weight = np.zeros(len(x) + 2, np.int64)
-        weight[at + 1] = 2 * count[which] + (at & 1)  # every other place in a run of equal pairs
-        best = (weight[at + 1] > weight[at]) & (weight[at + 1] > weight[at + 2])
+    x, rules, length = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)], np.ones(base, np.int64)
+    open_at = np.arange(len(x) - 1)
+    while len(open_at):
+        pairs, count, at, which, left = _frequent_pairs(x, open_at)
+        weight = 2 * count[which] + (at & 1)  # every other place in a run of equal pairs
+        touch = np.diff(at) == 1
+        best = np.ones(len(at), bool)
+        best[1:] &= ~touch | (weight[1:] > weight[:-1])
+        best[:-1] &= ~touch | (weight[:-1] > weight[1:])
         at, which = at[best], which[best]
         if not len(at):
             break
         used = np.bincount(which, minlength=len(pairs)) > 0
-        parts = np.stack([pairs[used] >> np.uint64(32), pairs[used] & np.uint64(0xFFFFFFFF)], 1)
-        x[at] = (len(length) + np.cumsum(used) - 1)[which].astype(np.uint64)
-        keep = np.ones(len(x), bool)
+        parts = np.stack([pairs[used] >> np.uint64(32), pairs[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+        x[at] = (len(length) + np.cumsum(used) - 1)[which]
+        keep, again = np.ones(len(x), bool), np.zeros(len(x), bool)
         keep[at + 1] = False
-        x = x[keep]
+        again[left] = again[at] = again[np.maximum(at, 1) - 1] = True
+        x, again = x[keep], again[keep]
+        open_at = np.flatnonzero(again[:-1])
         rules.append(parts)
         length = np.concatenate([length, length[parts.astype(np.int64)].sum(1)])
     return Grammar(base, x, np.concatenate(rules), length[base:])
