@@ -15,7 +15,8 @@ unseen, on average.
 Counts of words and word pairs grow with the corpus, so no task holds them all. Documents
 are dealt to blocks of a few megabytes. Each block sends its distinct words and pairs, as
 sorted arrays of hashes, to shards that add them up over all blocks; the answer is an
-array of totals in the same order, from which the block scores its texts.
+array of totals in the same order, from which the block scores its texts. Spelling is
+learned from the vocabulary: every distinct word of the training documents, with its count.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,49 +50,88 @@ _GATES = 48
 _PAIR_BYTES = 5
 _ASKED = "shard int, block int, words binary, word_times binary, pairs binary, pair_times binary"
 _TOTALS = "block int, shard int, words binary, pairs binary, tokens long, distinct long, once long"
+_VOCABULARY = "shard int, words binary, times binary"
+_VOCABULARY_TYPES = pa.schema([("shard", pa.int32()), ("words", pa.binary()), ("times", pa.binary())])
+#: Bytes of training text for each part of the vocabulary.
+_PART_TEXT = 32 << 20
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[TextRun, np.ndarray]]:
-    """Distinct words of a task's texts, spelled, with their counts, some at a time."""
-    hashes, counts, runs = [], [], []
-
-    def merged() -> tuple[TextRun, np.ndarray]:
-        _, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        shift = np.cumsum([0] + [len(r.data) for r in runs[:-1]])
-        start = np.concatenate([r.offsets[:-1] + s for r, s in zip(runs, shift)])
-        end = np.concatenate([r.offsets[1:] + s for r, s in zip(runs, shift)])
-        times = np.bincount(which, np.concatenate(counts), len(first)).astype(np.int64)
-        return gather(np.concatenate([r.data for r in runs]), start[first], end[first]), times
-
-    for batch in batches:
-        for run in text_runs(batch.column("text")):
-            words = split_words(run)
-            distinct, first, count = np.unique(words.hash, return_index=True, return_counts=True)
-            if len(distinct):
-                hashes.append(distinct)
-                counts.append(count)
-                runs.append(spelled(run, words.start[first], words.end[first]))
-            if sum(map(len, hashes)) > _TOGETHER:
-                yield merged()
-                hashes, counts, runs = [], [], []
-    if hashes:
-        yield merged()
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts as 32-bit integers, their lowest bytes first, then the next ones: most are small, so the rest compresses to little."""
+    return counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _counts(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _merged(runs: list[TextRun], hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[TextRun, np.ndarray, np.ndarray]:
+    """The distinct words of several runs of words by hash: spelling, hash and count."""
+    distinct, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    shift = np.cumsum([0] + [len(r.data) for r in runs[:-1]])
+    start = np.concatenate([r.offsets[:-1] + s for r, s in zip(runs, shift)])
+    end = np.concatenate([r.offsets[1:] + s for r, s in zip(runs, shift)])
+    times = np.bincount(which, np.concatenate(counts), len(first)).astype(np.int64)
+    return gather(np.concatenate([r.data for r in runs]), start[first], end[first]), distinct, times
+
+
+def _shard_cuts(keys: np.ndarray, shard_bits: int) -> np.ndarray:
+    """Where each shard's keys begin among sorted ones, then their number."""
+    first = np.arange(1 << shard_bits, dtype=np.uint64) << np.uint64(64 - shard_bits) if shard_bits else np.zeros(1, np.uint64)
+    return np.append(np.searchsorted(keys, first), len(keys))
+
+
+def _list_words(shard_bits: int):
+    """Distinct words of a task's texts, some at a time, dealt by hash."""
+
+    def dealt(*found: list) -> pa.RecordBatch:
+        run, keys, times = _merged(*found)
+        cuts = _shard_cuts(keys, shard_bits)
+        rows = [(i, run.data[run.offsets[a] : run.offsets[b]].tobytes(), _packed(times[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        return pa.RecordBatch.from_pydict(dict(zip(_VOCABULARY_TYPES.names, zip(*rows))), _VOCABULARY_TYPES)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, hashes, counts = [], [], []
+        for batch in batches:
+            for run in text_runs(batch.column("text")):
+                words = split_words(run)
+                distinct, first, count = np.unique(words.hash, return_index=True, return_counts=True)
+                if len(distinct):
+                    runs.append(spelled(run, words.start[first], words.end[first]))
+                    hashes.append(distinct)
+                    counts.append(count)
+                if sum(map(len, hashes)) > _TOGETHER:
+                    yield dealt(runs, hashes, counts)
+                    runs, hashes, counts = [], [], []
+        if runs:
+            yield dealt(runs, hashes, counts)
+
+    return listed
+
+
+def _word_run(data: bytes) -> TextRun:
+    """Words that each end with a space."""
+    letters = np.frombuffer(data, np.uint8)
+    return TextRun(0, letters, np.append(0, np.flatnonzero(letters == 32) + 1))
+
+
+def _merge_words(listed: pa.Table) -> pa.Table:
+    """All distinct words of a shard, in rows of a bounded size."""
+    runs = [_word_run(data) for data in listed.column("words").to_pylist()]
+    run, _, times = _merged(runs, [split_words(r).hash for r in runs], [_counts(data) for data in listed.column("times").to_pylist()])
+    cuts = range(0, len(run), _TOGETHER)
+    words = [run.data[run.offsets[a] : run.offsets[min(a + _TOGETHER, len(run))]].tobytes() for a in cuts]
+    shard = listed.column("shard")[0].as_py()
+    return pa.table([[shard] * len(words), words, [_packed(np.minimum(times[a : a + _TOGETHER], 2**32 - 1)) for a in cuts]], schema=_VOCABULARY_TYPES)
 
 
 def _count_bits(slots: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, texts = np.zeros((PREDICTORS, slots, 2), np.int32), 0
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            nonlocal texts
-            for batch in batches:
-                texts += batch.num_rows
-                yield batch
-
-        for run, times in _distinct_words(counted()):
-            count_bits(bits, run, times)
-        if texts:
-            count_bits(bits, _END, np.array([texts]))
+        bits = np.zeros((PREDICTORS, slots, 2), np.int32)
+        for batch in batches:
+            for words, times in zip(batch.column("words").to_pylist(), batch.column("times").to_pylist()):
+                count_bits(bits, _word_run(words), _counts(times))
+        if bits.any():
             yield array_parts(bits)
 
     return count
@@ -99,8 +140,9 @@ def _count_bits(slots: int):
 def _learn_mixing(bits: np.ndarray):
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lessons = MixingLessons()
-        for run, _ in _distinct_words(batches):
-            lessons.learn(bits, run)
+        for batch in batches:
+            for words in batch.column("words").to_pylist():
+                lessons.learn(bits, _word_run(words))
         yield array_parts(lessons.total())
 
     return learn
@@ -150,17 +192,16 @@ def _ask_shards(shard_bits: int):
 
     def ask(docs: pa.Table) -> pa.Table:
         tokens = block_tokens(docs)
-        cuts = np.arange(1 << shard_bits, dtype=np.uint64) << np.uint64(64 - shard_bits) if shard_bits else np.zeros(1, np.uint64)
         columns = []
         for keys, at, width in ((tokens.word_keys, tokens.word_at, 8), (tokens.pair_keys, tokens.pair_at, _PAIR_BYTES)):
-            times = np.bincount(at, tokens.learned, len(keys)).astype("<u4")
+            times = np.bincount(at, tokens.learned, len(keys))
             low = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-            parts = np.append(np.searchsorted(keys, cuts), len(keys))
+            parts = _shard_cuts(keys, shard_bits)
             columns.append([low[a:b].tobytes() for a, b in zip(parts, parts[1:])])
-            columns.append([times[a:b].tobytes() for a, b in zip(parts, parts[1:])])
-        block = np.full(len(cuts), docs.column("block")[0].as_py(), np.int32)
+            columns.append([_packed(times[a:b]) for a, b in zip(parts, parts[1:])])
+        block = np.full(1 << shard_bits, docs.column("block")[0].as_py(), np.int32)
         arrays = [pa.array(column, pa.binary()) for column in columns]
-        rows = pa.table([pa.array(np.arange(len(cuts), dtype=np.int32)), pa.array(block), *arrays], names=[part.split(" ")[0] for part in _ASKED.split(", ")])
+        rows = pa.table([pa.array(np.arange(1 << shard_bits, dtype=np.int32)), pa.array(block), *arrays], names=[part.split(" ")[0] for part in _ASKED.split(", ")])
         return rows.filter(pa.array([bool(w or p) for w, p in zip(columns[0], columns[2])]))
 
     return ask
@@ -180,21 +221,20 @@ def _add_up(asked: pa.Table) -> pa.Table:
     answers, numbers = [], None
     for name, width in (("word", 8), ("pair", _PAIR_BYTES)):
         keys = _unpacked(asked.column(f"{name}s"), width)
-        times = np.concatenate([np.frombuffer(data, "<u4") for data in asked.column(f"{name}_times").to_pylist()])
+        times = np.concatenate([_counts(data) for data in asked.column(f"{name}_times").to_pylist()])
         _, at = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(at, times)
         if numbers is None:
             numbers = (int(total.sum()), int((total > 0).sum()), int((total == 1).sum()))
-        own = np.split(total[at].astype("<u4"), np.cumsum([len(k) for k in keys])[:-1])
-        answers.append(pa.array([x.tobytes() for x in own], pa.binary()))
+        own = np.split(total[at], np.cumsum([len(k) for k in keys])[:-1])
+        answers.append(pa.array([_packed(x) for x in own], pa.binary()))
     first = [np.array([n] + [0] * (asked.num_rows - 1)) for n in numbers]  # each shard's sums once
     return pa.table([asked.column("block"), asked.column("shard"), *answers, *first], names=[part.split(" ")[0] for part in _TOTALS.split(", ")])
 
 
 def _totals(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(answers.column("shard").to_numpy())
-    joined = (b"".join(answers.column(name).take(pa.array(order)).to_pylist()) for name in ("words", "pairs"))
-    words, pairs = (np.frombuffer(data, "<u4").astype(np.int64) for data in joined)
+    words, pairs = (np.concatenate([_counts(data) for data in answers.column(name).take(pa.array(order)).to_pylist()]).astype(np.int64) for name in ("words", "pairs"))
     return words, pairs
 
 
@@ -203,12 +243,15 @@ def _gate(count: np.ndarray) -> np.ndarray:
 
 
 def _count_new_pairs(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    """For each step of how common a word is: what follows it in training, and how much of that did so once."""
+    """For each step of how common a word is: what follows it in training, and how much of that
+    did so once. A last step has all tokens and the distinct words, of which so many came once."""
     tokens, (words, pairs) = block_tokens(docs), _totals(answers)
     gate = _gate(tokens.before(words[tokens.word_at]))[tokens.learned]
     followed = np.bincount(gate, minlength=_GATES)
     once = np.bincount(gate, pairs[tokens.pair_at][tokens.learned] == 1, _GATES).astype(np.int64)
-    return pa.table({"gate": np.arange(_GATES, dtype=np.int32), "followed": followed, "once": once})
+    all_tokens, distinct, single = (pc.sum(answers.column(name)).as_py() for name in ("tokens", "distinct", "once"))
+    steps = {"gate": np.arange(_GATES + 1), "followed": np.append(followed, all_tokens), "once": np.append(once, single), "distinct": np.append(0 * once, distinct)}
+    return pa.table({name: pa.array(values, pa.int64()) for name, values in steps.items()})
 
 
 @dataclass
@@ -251,19 +294,25 @@ class Spelling:
         return out
 
 
-def _score(model: WordModel):
+def _score(mixer: ContextMixer):
     known: list[Spelling] = []
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         if not known:
-            known.append(Spelling(model.mixer))
+            known.append(Spelling(mixer))
+        followed, once, distinct = (np.array(answers.column(name)[0].as_py()) for name in ("followed", "once", "distinct"))
+        shares = (once + 1) / (followed + 2)
+        model = WordModel(mixer, int(followed[-1]), shares[-1])
         tokens, (words, pairs) = block_tokens(docs), _totals(answers)
         spelling = known[0].of(tokens)
         count = words[tokens.word_at]
-        value = model.log10(count, spelling[tokens.word_at], pairs[tokens.pair_at], tokens.before(count), np.array(answers.column("new_pairs")[0].as_py()))
+        value = model.log10(count, spelling[tokens.word_at], pairs[tokens.pair_at], tokens.before(count), shares[:-1])
+        base = np.log10(count + 0.1) - np.log10(model.total + 0.1 * (distinct[-1] + 1))
         columns = {"doc_id": docs.column("doc_id"), "n_tokens": np.diff(tokens.first)}
-        for name, x in (("n_known", count > 0), ("counts", np.log10(count + 0.1)), ("score", value)):
-            columns[name] = np.add.reduceat(x.astype(np.int64 if name == "n_known" else float), tokens.first[:-1])
+        columns["n_known"] = np.add.reduceat((count > 0).astype(np.int64), tokens.first[:-1])
+        columns["train_tokens"] = np.full(docs.num_rows, model.total)
+        for name, x in (("base_score", base), ("score", value)):
+            columns[name] = np.add.reduceat(x, tokens.first[:-1])
         return pa.table(columns)
 
     return score
@@ -280,30 +329,30 @@ def scored_documents(docs: DataFrame, learned: Column) -> DataFrame:
     """
     tables.prepare(docs.sparkSession)
     flagged = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learned, F.lit(False)).alias("learned"))
-    size = flagged.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    training = flagged.where("learned").select("text")
+    size, texts = (n or 0 for n in flagged.agg(F.sum(F.octet_length("text")), F.sum(F.col("learned").cast("long"))).first())
+    listed = flagged.where("learned").select("text").mapInArrow(_list_words(int(size // _PART_TEXT).bit_length()), _VOCABULARY)
+    vocabulary = tables.stored(listed.groupBy("shard").applyInArrow(_merge_words, _VOCABULARY), "vocabulary")
     slots = table_slots(size)
-    bits = summed(training.mapInArrow(_count_bits(slots), "part int, bits binary"), (PREDICTORS, slots, 2), "int32", "int64").astype(np.int32)
-    lessons = summed(training.mapInArrow(_learn_mixing(bits), "part int, bits binary"), (LESSONS,), "float64", "float64")
+    bits = summed(vocabulary.mapInArrow(_count_bits(slots), "part int, bits binary"), (PREDICTORS, slots, 2), "int32", "int64").copy()
+    bits[bits.max(-1) >= 1 << 30] >>= 8  # shares stay the same
+    bits = bits.astype(np.int32)
+    count_bits(bits, _END, np.array([min(texts, 1 << 30)]))
+    lessons = summed(vocabulary.mapInArrow(_learn_mixing(bits), "part int, bits binary"), (LESSONS,), "float64", "float64")
 
+    # Documents and answers are dealt to blocks once; all steps below read the same shuffles.
     shard_bits = max(0, int(size // (4 * SHARD_WORDS)).bit_length())
     block = F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(size // BLOCK_BYTES + 1)).cast("int")
-    by_block = flagged.withColumn("block", block).groupBy("block")
-    totals = tables.stored(by_block.applyInArrow(_ask_shards(shard_bits), _ASKED).groupBy("shard").applyInArrow(_add_up, _TOTALS), "word-totals")
-    tokens, distinct, once = (n or 0 for n in totals.agg(F.sum("tokens"), F.sum("distinct"), F.sum("once")).first())
-    model = WordModel(context_mixer(bits, lessons), tokens, (once + 1) / (tokens + 2))
-
-    # A single row, which joins every block's totals; so the documents are dealt once for both steps.
-    new = by_block.cogroup(totals.groupBy("block")).applyInArrow(_count_new_pairs, "gate int, followed long, once long")
-    shares = new.groupBy("gate").agg(((F.sum("once") + 1) / (F.sum("followed") + 2)).alias("share"))
-    shares = shares.agg(F.sort_array(F.collect_list(F.struct("gate", "share")))["share"].alias("new_pairs")).withColumn("all", F.lit(1))
-    answers = totals.withColumn("all", F.lit(1)).join(F.broadcast(shares), "all").groupBy("block")
-    schema = "doc_id long, n_tokens long, n_known long, counts double, score double"
-    scored = by_block.cogroup(answers).applyInArrow(_score(model), schema)
-    base = float(np.log10(tokens + 0.1 * (distinct + 1)))
-    return scored.select(
-        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), (F.col("counts") - F.col("n_tokens") * base).alias("base_score"), "score"
-    )
+    by_block = flagged.withColumn("block", block).repartition("block")
+    asked = by_block.groupBy("block").applyInArrow(_ask_shards(shard_bits), _ASKED)
+    totals = asked.groupBy("shard").applyInArrow(_add_up, _TOTALS).repartition("block")
+    new = by_block.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(_count_new_pairs, "gate long, followed long, once long, distinct long")
+    steps = new.groupBy("gate").agg(*(F.sum(name).alias(name) for name in ("followed", "once", "distinct")))
+    steps = steps.agg(F.sort_array(F.collect_list(F.struct("gate", "followed", "once", "distinct"))).alias("step"))
+    steps = steps.select("step.followed", "step.once", "step.distinct")
+    answers = totals.select("block", "shard", "words", "pairs").crossJoin(F.broadcast(steps))
+    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    scored = by_block.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(context_mixer(bits, lessons)), schema)
+    return tables.stored(scored, "text-scores")
 
 
 def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,17 @@ def test_small_blocks_and_shards_give_the_same_scores(docs, monkeypatch):
     assert all(dealt[i] == pytest.approx(scores, rel=1e-4) for i, scores in whole.items())
 
 
+def test_spelling_is_learned_from_every_distinct_word_once(docs, monkeypatch):
+    vocabularies, stored = [], tables.stored
+    monkeypatch.setattr(tables, "stored", lambda df, name: vocabularies.append((name, stored(df, name))) or vocabularies[-1][1])
+    text_scores.scored_documents(docs.repartition(5), F.lit(True))
+    rows = dict(vocabularies)["vocabulary"].collect()
+    words = [word for r in rows for word in bytes(r.words).decode().split(" ")[:-1]]
+    times = np.concatenate([text_scores._counts(bytes(r.times)) for r in rows])
+    expected = Counter(word for text in texts(docs).values() for word in WORD.findall(lower(text)))
+    assert len(words) == len(expected) and dict(zip(words, times.tolist())) == expected
+
+
 def test_word_order_and_rare_words_count(spark):
     """Made-up phrases that recur: held-out texts beat word frequencies, and shuffling costs them."""
     rng = random.Random(12)
