@@ -71,10 +71,24 @@ def _tree() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 _FIRST, _NODE, _BIT = _tree()
-_LENGTH = np.diff(_FIRST)
+PATH_BITS = np.diff(_FIRST)
+#: Place of each byte when all are sorted by path, and the byte at each place.
+BY_PATH = np.array(sorted(range(256), key=lambda b: _BIT[_FIRST[b] : _FIRST[b + 1]].tolist()), np.uint8)
+PATH_ORDER = np.argsort(BY_PATH).astype(np.uint8)
 _NODE_HASH = _NODE * 40503
 
 
+def _shared_bits() -> np.ndarray:
+    """How many bits the paths of two bytes share, by their places in path order."""
+    bits = np.full((256, PATH_BITS.max()), -1)
+    for place, byte in enumerate(BY_PATH.tolist()):
+        bits[place, : PATH_BITS[byte]] = _BIT[_FIRST[byte] : _FIRST[byte + 1]]
+    return (bits[:, None] != bits[None]).argmax(-1)
+
+
+SHARED_BITS = _shared_bits()
+
+
 def table_slots(corpus_bytes: int) -> int:
     """Slots for a corpus: new contexts turn up about with the root of its size."""
     wanted = 16 * max(corpus_bytes, 1) ** 0.5
@@ -134,7 +148,7 @@ def _bit_steps(run: TextRun, slots: int) -> Iterator[Steps]:
     value = data[at]
     for a in range(0, len(at), _STEP_BYTES):
         part = slice(a, a + _STEP_BYTES)
-        length = _LENGTH[value[part]]
+        length = PATH_BITS[value[part]]
         stop = np.cumsum(length)
         byte_start = stop - length
         path = np.arange(stop[-1]) + np.repeat(_FIRST[value[part]] - byte_start, length)
@@ -163,7 +177,8 @@ def _familiar(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.ceil(np.log2(counts.sum(-1) + 1.0)), FAMILIAR - 1).astype(np.uint8)
 
 
-def _level(logit: np.ndarray) -> np.ndarray:
+def levels(logit: np.ndarray) -> np.ndarray:
+    """Log-odds in steps of a half, as numbers from 0."""
     return np.clip(logit * 2 + np.float32(LEVELS // 2 + 0.5), 0, LEVELS - 1).astype(np.int64)
 
 
@@ -174,19 +189,30 @@ class ContextMixer:
     weights: np.ndarray  # predictor, gate
     correction: np.ndarray  # gate, level of the mixed log-odds
 
-    def log10_probability(self, run: TextRun) -> np.ndarray:
-        """Log10 of the probability of each word of a run."""
-        cost = []
+    def _mixed(self, run: TextRun) -> Iterator[tuple[np.ndarray, Steps]]:
+        """Log-odds of a one at every bit of the words of a run."""
         for steps in bit_steps(run, self.odds.shape[1]):
             third, fourth = (f.take(slot, mode="clip") for f, slot in zip(self.familiar, steps.slots[-2:]))
             gate = third.astype(np.int64) * FAMILIAR + fourth
             logit = np.zeros(len(steps.bit), np.float32)
             for odds, weights, slot in zip(self.odds, self.weights, steps.slots):
                 logit += weights.take(gate, mode="clip") * odds.take(slot, mode="clip")
-            logit += self.correction.take(gate * LEVELS + _level(logit), mode="clip")
-            logit *= (0.5 - steps.bit).astype(np.float32)  # half of it, against the bit that came
+            logit += self.correction.take(gate * LEVELS + levels(logit), mode="clip")
+            yield logit, steps
+
+    def log_odds(self, run: TextRun) -> np.ndarray:
+        """Log-odds of each bit of a run's words, against the other bit."""
+        return np.concatenate([np.zeros(0, np.float32), *(logit * (2 * steps.bit - 1).astype(np.float32) for logit, steps in self._mixed(run))])
+
+    def log10_probability(self, run: TextRun, after: int = 0) -> np.ndarray:
+        """Log10 of the probability of each word of a run, given its first ``after`` bytes."""
+        cost = [np.zeros(1)]
+        for logit, steps in self._mixed(run):
+            logit *= (1 - 2 * steps.bit).astype(np.float32)  # against the bit that came
             cost.append(np.add.reduceat(np.log(1 + np.exp(np.minimum(logit, 60))), steps.byte_start))
-        return -np.add.reduceat(np.concatenate(cost).astype(float), run.offsets[:-1]) / np.log(10)
+        total = np.cumsum(np.concatenate(cost), dtype=float)
+        start, stop = run.offsets[:-1], run.offsets[1:]
+        return (total[np.minimum(start + after, stop)] - total[stop]) / np.log(10)
 
 
 GATES = FAMILIAR * FAMILIAR
@@ -228,7 +254,7 @@ class MixingLessons:
                 for w, x in zip(self.weights, inputs):
                     w += share * np.bincount(gate, error * x[few], GATES)
                 self.seen += here
-                self.hits += np.bincount(2 * (gate * LEVELS + _level(logit)) + steps.bit[few], minlength=self.hits.size).reshape(-1, 2)
+                self.hits += np.bincount(2 * (gate * LEVELS + levels(logit)) + steps.bit[few], minlength=self.hits.size).reshape(-1, 2)
 
     def total(self) -> np.ndarray:
         """What was learned as one array; those of several parts can be added up."""

@@ -1,22 +1,20 @@
 """Score documents with a language model learned from the whole corpus.
 
-A text is read as its lower-cased words and an end. The probability of a word given the
-one before it has three sources:
+A text is read as its lower-cased words and an end, which counts as an empty word. Every
+word is predicted bit by bit. Two views of the bits before are mixed for each one:
 
-* how often it followed that word in the training documents;
-* how often it occurs at all;
-* its spelling, by a context mixer that predicts it bit by bit (see ``context_mixing``),
-  so that words never seen have a probability too.
+* the word so far and its last bytes, by hashed contexts (see ``context_mixing``);
+* the word before together with the word so far (see ``following_words``).
 
-How much each source counts is learned from all training words. The first one's share
-depends on how common the word before is: it is what that many occurrences have left
-unseen, on average.
+The mixing weights are learned from all training words.
 
 Counts of words and word pairs grow with the corpus, so no task holds them all. Documents
-are dealt to blocks of a few megabytes. Each block sends its distinct words and pairs, as
-sorted arrays of hashes, to shards that add them up over all blocks; the answer is an
-array of totals in the same order, from which the block scores its texts. Spelling is
-learned from the vocabulary: every distinct word of the training documents, with its count.
+are dealt to blocks of a few megabytes. Each block sends its distinct words, as sorted
+hashes, and what follows each of them to shards. A shard has all that follows its words
+anywhere in the corpus. It answers with arrays in the same order: how often each word
+occurs, and the probability of each pair's second word. The block adds these up for its
+texts. What the mixer needs is learned from the vocabulary: every distinct word of the
+training documents, with its count.
 """
 
 from __future__ import annotations
@@ -26,13 +24,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm import tables
 from barwise.llm.array_sums import array_parts, summed
 from barwise.llm.context_mixing import LESSONS, PREDICTORS, ContextMixer, MixingLessons, context_mixer, count_bits, table_slots
+from barwise.llm.following_words import LETTERS, FollowingWords, first_letters, fitted_weights
 from barwise.llm.language import held_out
 from barwise.llm.words import TextRun, gather, mix, spelled, split_words, text_runs
 
@@ -43,13 +42,12 @@ SHARD_WORDS = 1 << 20
 REMEMBERED = 1 << 20
 #: Distinct words that a task learns spelling from at once.
 _TOGETHER = 1 << 19
-_END = TextRun(0, np.zeros(1, np.uint8), np.array([0, 1]))
+_END = TextRun(0, np.full(1, 32, np.uint8), np.array([0, 1]))
 _END_HASH = np.uint64(0x5DEECE66D)
-#: Steps of how common the word before is: 0, 1, 2-3, 4-7 and so on.
-_GATES = 48
-_PAIR_BYTES = 5
-_ASKED = "shard int, block int, words binary, word_times binary, pairs binary, pair_times binary"
-_TOTALS = "block int, shard int, words binary, pairs binary, tokens long, distinct long, once long"
+_ASKED = "shard int, block int, words binary, word_times binary, followers binary, letters binary, pair_times binary"
+_TOKENS, _DISTINCT = -1, -2  # in place of a cell
+_FITTED = "weights array<double>, tokens long, distinct long"
+_TOTALS = "block int, shard int, words binary, pairs binary, tokens long, distinct long"
 _VOCABULARY = "shard int, words binary, times binary"
 _VOCABULARY_TYPES = pa.schema([("shard", pa.int32()), ("words", pa.binary()), ("times", pa.binary())])
 #: Bytes of training text for each part of the vocabulary.
@@ -158,7 +156,7 @@ class BlockTokens:
     word_keys: np.ndarray  # sorted distinct hashes of tokens
     word_at: np.ndarray  # where each token is among them
     spans: tuple[np.ndarray, np.ndarray]  # bytes of each distinct word; none for the end
-    pair_keys: np.ndarray
+    pair_words: tuple[np.ndarray, np.ndarray]  # both words of each distinct pair, sorted
     pair_at: np.ndarray
 
     def before(self, values: np.ndarray) -> np.ndarray:
@@ -182,135 +180,138 @@ def block_tokens(docs: pa.Table) -> BlockTokens:
     start, end = np.zeros((2, len(inner)), np.int64)
     start[inner], end[inner] = words.start, words.end
     word_keys, where, word_at = np.unique(token, return_index=True, return_inverse=True)
-    out = BlockTokens(run, first, np.repeat(docs.column("learned").to_numpy(), np.diff(first)), word_keys, word_at, (start[where], end[where]), token, token)
-    out.pair_keys, out.pair_at = np.unique(mix(out.before(token) * np.uint64(0x9E3779B97F4A7C15) ^ token), return_inverse=True)
+    out = BlockTokens(run, first, np.repeat(docs.column("learned").to_numpy(), np.diff(first)), word_keys, word_at, (start[where], end[where]), (word_at, word_at), word_at)
+    pairs, out.pair_at = np.unique(out.before(word_at) * len(word_keys) + word_at, return_inverse=True)
+    out.pair_words = np.divmod(pairs, len(word_keys))
     return out
 
 
 def _ask_shards(shard_bits: int):
-    """The distinct words and pairs of a block with how often it teaches them, dealt by hash."""
+    """The distinct words and pairs of a block with how often it teaches them, dealt by hash of the (first) word."""
 
     def ask(docs: pa.Table) -> pa.Table:
         tokens = block_tokens(docs)
-        columns = []
-        for keys, at, width in ((tokens.word_keys, tokens.word_at, 8), (tokens.pair_keys, tokens.pair_at, _PAIR_BYTES)):
-            times = np.bincount(at, tokens.learned, len(keys))
-            low = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-            parts = _shard_cuts(keys, shard_bits)
-            columns.append([low[a:b].tobytes() for a, b in zip(parts, parts[1:])])
-            columns.append([_packed(times[a:b]) for a, b in zip(parts, parts[1:])])
-        block = np.full(1 << shard_bits, docs.column("block")[0].as_py(), np.int32)
-        arrays = [pa.array(column, pa.binary()) for column in columns]
-        rows = pa.table([pa.array(np.arange(1 << shard_bits, dtype=np.int32)), pa.array(block), *arrays], names=[part.split(" ")[0] for part in _ASKED.split(", ")])
-        return rows.filter(pa.array([bool(w or p) for w, p in zip(columns[0], columns[2])]))
+        before, word = tokens.pair_words
+        start, end = tokens.spans
+        letters = first_letters(spelled(tokens.run, start, end))[word]
+        followers = np.bincount(before, minlength=len(tokens.word_keys))
+        word_times = np.bincount(tokens.word_at, tokens.learned, len(followers))
+        pair_times = np.bincount(tokens.pair_at, tokens.learned, len(before))
+        cuts = _shard_cuts(tokens.word_keys, shard_bits)
+        pair_cuts = np.append(0, np.cumsum(followers))[cuts]
+        block, rows = docs.column("block")[0].as_py(), []
+        for shard, (a, b, c, d) in enumerate(zip(cuts, cuts[1:], pair_cuts, pair_cuts[1:])):
+            if b > a:
+                rows.append((shard, block, tokens.word_keys[a:b].tobytes(), _packed(word_times[a:b]), _packed(followers[a:b]), _squeezed(letters[c:d]), _packed(pair_times[c:d])))
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int32()] * 2 + [pa.binary()] * 5)], names=_names(_ASKED))
 
     return ask
 
 
-def _unpacked(column: pa.ChunkedArray, width: int) -> list[np.ndarray]:
-    out = []
-    for data in column.to_pylist():
-        wide = np.zeros((len(data) // width, 8), np.uint8)
-        wide[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
-        out.append(wide.view("<u8").ravel())
-    return out
+def _names(schema: str) -> list[str]:
+    return [part.split(" ")[0] for part in schema.split(", ")]
 
 
-def _add_up(asked: pa.Table) -> pa.Table:
-    """Totals over all blocks of the words and pairs of a shard, for each block in its own order."""
-    answers, numbers = [], None
-    for name, width in (("word", 8), ("pair", _PAIR_BYTES)):
-        keys = _unpacked(asked.column(f"{name}s"), width)
-        times = np.concatenate([_counts(data) for data in asked.column(f"{name}_times").to_pylist()])
-        _, at = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(at, times)
-        if numbers is None:
-            numbers = (int(total.sum()), int((total > 0).sum()), int((total == 1).sum()))
-        own = np.split(total[at], np.cumsum([len(k) for k in keys])[:-1])
-        answers.append(pa.array([_packed(x) for x in own], pa.binary()))
-    first = [np.array([n] + [0] * (asked.num_rows - 1)) for n in numbers]  # each shard's sums once
-    return pa.table([asked.column("block"), asked.column("shard"), *answers, *first], names=[part.split(" ")[0] for part in _TOTALS.split(", ")])
+def _squeezed(values: np.ndarray) -> bytes:
+    """64-bit integers, compressed with all first bytes together, then all second ones, and so on."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-def _totals(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(answers.column("shard").to_numpy())
-    words, pairs = (np.concatenate([_counts(data) for data in answers.column(name).take(pa.array(order)).to_pylist()]).astype(np.int64) for name in ("words", "pairs"))
-    return words, pairs
+def _unsqueezed(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd", asbytes=True), np.uint8) if n else np.zeros(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()
 
 
-def _gate(count: np.ndarray) -> np.ndarray:
-    return np.ceil(np.log2(count + 1.0)).astype(np.int64)
+def _joined(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_counts(data) for data in column.to_pylist()])
 
 
-def _count_new_pairs(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    """For each step of how common a word is: what follows it in training, and how much of that
-    did so once. A last step has all tokens and the distinct words, of which so many came once."""
-    tokens, (words, pairs) = block_tokens(docs), _totals(answers)
-    gate = _gate(tokens.before(words[tokens.word_at]))[tokens.learned]
-    followed = np.bincount(gate, minlength=_GATES)
-    once = np.bincount(gate, pairs[tokens.pair_at][tokens.learned] == 1, _GATES).astype(np.int64)
-    all_tokens, distinct, single = (pc.sum(answers.column(name)).as_py() for name in ("tokens", "distinct", "once"))
-    steps = {"gate": np.arange(_GATES + 1), "followed": np.append(followed, all_tokens), "once": np.append(once, single), "distinct": np.append(0 * once, distinct)}
-    return pa.table({name: pa.array(values, pa.int64()) for name, values in steps.items()})
+def _word_totals(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """How often each distinct word of a shard occurs in training, and where each asked word is among them."""
+    keys = np.concatenate([np.frombuffer(data, np.uint64) for data in asked.column("words").to_pylist()])
+    _, at = np.unique(keys, return_inverse=True)
+    return np.bincount(at, _joined(asked.column("word_times"))).astype(np.int64), at
 
 
-@dataclass
-class WordModel:
-    """Everything that every task needs; its size is bounded."""
+def _following(asked: pa.Table, at: np.ndarray, mixer: ContextMixer) -> FollowingWords:
+    times = [_counts(data) for data in asked.column("pair_times").to_pylist()]
+    letters = [_unsqueezed(data, len(t)) for data, t in zip(asked.column("letters").to_pylist(), times)]
+    return FollowingWords(np.repeat(at, _joined(asked.column("followers"))), np.concatenate(letters), np.concatenate(times), mixer)
+
+
+def _teach(mixer: Broadcast):
+    """Lessons of a shard for the mixing weights; two more rows have its numbers of tokens and distinct words."""
+
+    def teach(asked: pa.Table) -> pa.Table:
+        total, at = _word_totals(asked)
+        hits = _following(asked, at, mixer.value).lessons().astype(np.int64)
+        cell = np.flatnonzero(hits)
+        return pa.table({"cell": np.append([_TOKENS, _DISTINCT], cell), "times": np.append([total.sum(), (total > 0).sum()], hits[cell])})
+
+    return teach
+
+
+def _fit(lessons: pa.Table) -> pa.Table:
+    cell, times = (lessons.column(name).to_numpy() for name in ("cell", "times"))
+    weights = fitted_weights(cell[cell >= 0], times[cell >= 0])
+    return pa.table({"weights": [weights.ravel().tolist()], "tokens": times[cell == _TOKENS], "distinct": times[cell == _DISTINCT]})
+
 
-    mixer: ContextMixer
-    total: int
-    new_words: float  # share of words not seen before
+def _answer(mixer: Broadcast):
+    """For each block, in its own order: how often its words occur, and how likely the second word of each pair is."""
 
-    def log10(self, word: np.ndarray, spelling: np.ndarray, pair: np.ndarray, before: np.ndarray, new_pairs: np.ndarray) -> np.ndarray:
-        """From counts of words, pairs and words before, and the log10 probability of the spelling.
+    def answer(asked: pa.Table) -> pa.Table:
+        total, at = _word_totals(asked)
+        following = _following(asked, at, mixer.value)
+        weights = np.array(asked.column("weights")[0].as_py()).reshape(2, -1)
+        score = following.log10_probability(weights).astype(np.float32)[following.at]
+        answers = []
+        for values, name in ((total[at].astype(np.uint32), "word_times"), (score.view(np.uint32), "pair_times")):
+            size = [len(data) // 4 for data in asked.column(name).to_pylist()]
+            answers.append(pa.array([_packed(x) for x in np.split(values, np.cumsum(size)[:-1])], pa.binary()))
+        return pa.table([asked.column("block"), asked.column("shard"), *answers, asked.column("tokens"), asked.column("distinct")], names=_names(_TOTALS))
 
-        ``new_pairs`` is the share of pairs not seen before, by step of the first word's count.
-        """
-        alone = (1 - self.new_words) * word / max(self.total, 1) + self.new_words * 10.0 ** np.maximum(spelling, -300)
-        new = np.where(before > 0, new_pairs[_gate(before)], 1.0)
-        return np.log10((1 - new) * pair / np.maximum(before, 1) + new * alone)
+    return answer
 
 
-class Spelling:
-    """Spelling scores of distinct words; a task remembers those of its earlier blocks."""
+class WordEnds:
+    """Scores of what follows the first letters of long words; a task remembers those of its earlier blocks."""
 
     def __init__(self, mixer: ContextMixer) -> None:
         self.mixer = mixer
-        self.keys, self.scores = np.array([_END_HASH]), mixer.log10_probability(_END)
+        self.keys, self.scores = np.array([_END_HASH]), np.zeros(1)
 
     def of(self, tokens: BlockTokens) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.keys, tokens.word_keys), len(self.keys) - 1)
-        out = self.scores[at]
-        new = np.flatnonzero(self.keys[at] != tokens.word_keys)
+        start, end = tokens.spans
+        long = np.flatnonzero(end - start >= LETTERS)
+        words, out = tokens.word_keys[long], np.zeros(len(start))
+        at = np.minimum(np.searchsorted(self.keys, words), len(self.keys) - 1)
+        out[long] = self.scores[at]
+        new = long[self.keys[at] != words]
         if len(new):
-            start, end = tokens.spans
-            out[new] = self.mixer.log10_probability(spelled(tokens.run, start[new], end[new]))
+            out[new] = self.mixer.log10_probability(spelled(tokens.run, start[new], end[new]), LETTERS)
             keys = np.concatenate([self.keys, tokens.word_keys[new]])
             order = np.argsort(keys, kind="stable")
             self.keys, self.scores = keys[order], np.concatenate([self.scores, out[new]])[order]
         if len(self.keys) > REMEMBERED:  # begin again with this block's words
-            self.keys, self.scores = tokens.word_keys, out.copy()
+            self.keys, self.scores = tokens.word_keys[long], out[long]
         return out
 
 
-def _score(mixer: ContextMixer):
-    known: list[Spelling] = []
+def _score(mixer: Broadcast):
+    known: list[WordEnds] = []
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         if not known:
-            known.append(Spelling(mixer))
-        followed, once, distinct = (np.array(answers.column(name)[0].as_py()) for name in ("followed", "once", "distinct"))
-        shares = (once + 1) / (followed + 2)
-        model = WordModel(mixer, int(followed[-1]), shares[-1])
-        tokens, (words, pairs) = block_tokens(docs), _totals(answers)
-        spelling = known[0].of(tokens)
-        count = words[tokens.word_at]
-        value = model.log10(count, spelling[tokens.word_at], pairs[tokens.pair_at], tokens.before(count), shares[:-1])
-        base = np.log10(count + 0.1) - np.log10(model.total + 0.1 * (distinct[-1] + 1))
+            known.append(WordEnds(mixer.value))
+        tokens, answers = block_tokens(docs), answers.sort_by("shard")
+        total, distinct = (answers.column(name)[0].as_py() for name in ("tokens", "distinct"))
+        count = _joined(answers.column("words")).astype(np.int64)[tokens.word_at]
+        value = _joined(answers.column("pairs")).view(np.float32).astype(float)[tokens.pair_at] + known[0].of(tokens)[tokens.word_at]
+        base = np.log10(count + 0.1) - np.log10(total + 0.1 * (distinct + 1))
         columns = {"doc_id": docs.column("doc_id"), "n_tokens": np.diff(tokens.first)}
         columns["n_known"] = np.add.reduceat((count > 0).astype(np.int64), tokens.first[:-1])
-        columns["train_tokens"] = np.full(docs.num_rows, model.total)
+        columns["train_tokens"] = np.full(docs.num_rows, total)
         for name, x in (("base_score", base), ("score", value)):
             columns[name] = np.add.reduceat(x, tokens.first[:-1])
         return pa.table(columns)
@@ -343,15 +344,14 @@ def scored_documents(docs: DataFrame, learned: Column) -> DataFrame:
     shard_bits = max(0, int(size // (4 * SHARD_WORDS)).bit_length())
     block = F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(size // BLOCK_BYTES + 1)).cast("int")
     by_block = flagged.withColumn("block", block).repartition("block")
-    asked = by_block.groupBy("block").applyInArrow(_ask_shards(shard_bits), _ASKED)
-    totals = asked.groupBy("shard").applyInArrow(_add_up, _TOTALS).repartition("block")
-    new = by_block.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(_count_new_pairs, "gate long, followed long, once long, distinct long")
-    steps = new.groupBy("gate").agg(*(F.sum(name).alias(name) for name in ("followed", "once", "distinct")))
-    steps = steps.agg(F.sort_array(F.collect_list(F.struct("gate", "followed", "once", "distinct"))).alias("step"))
-    steps = steps.select("step.followed", "step.once", "step.distinct")
-    answers = totals.select("block", "shard", "words", "pairs").crossJoin(F.broadcast(steps))
+    mixer = docs.sparkSession.sparkContext.broadcast(context_mixer(bits, lessons))
+    asked = by_block.groupBy("block").applyInArrow(_ask_shards(shard_bits), _ASKED).repartition("shard")
+    taught = asked.groupBy("shard").applyInArrow(_teach(mixer), "cell long, times long")
+    taught = taught.groupBy("cell").agg(F.sum("times").alias("times"))
+    fitted = taught.withColumn("model", F.lit(0)).groupBy("model").applyInArrow(_fit, _FITTED)
+    answers = asked.crossJoin(F.broadcast(fitted)).groupBy("shard").applyInArrow(_answer(mixer), _TOTALS)
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = by_block.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(context_mixer(bits, lessons)), schema)
+    scored = by_block.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(mixer), schema)
     return tables.stored(scored, "text-scores")
 
 

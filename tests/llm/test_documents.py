@@ -14,9 +14,10 @@ import pytest
 from corpus import WORD, documents, empty, lower, sentence
 from pyspark.sql import functions as F
 
-from barwise.llm import decontamination, language, near_duplicates, packing, personal_data, quality, tables, text_scores, token_store
+from barwise.llm import context_mixing, decontamination, following_words, language, near_duplicates, packing, personal_data, quality, tables, text_scores, token_store
 from barwise.llm.components import component_labels
 from barwise.llm.encoding import tokenizer_file
+from barwise.llm.words import TextRun
 
 
 @pytest.fixture(scope="module")
@@ -121,10 +122,54 @@ def test_word_order_and_rare_words_count(spark):
 
 
 def test_probabilities_of_all_next_words_add_up_to_one():
-    model = text_scores.WordModel(None, 10, 0.2)
-    word, pair = np.array([6, 3, 1, 0]), np.array([2, 1, 0, 0])
-    spelling = np.log10([0.1, 0.2, 0.3, 0.4])
-    assert (10 ** model.log10(word, spelling, pair, np.full(4, 3), np.full(48, 0.3))).sum() == pytest.approx(1)
+    """Made-up words of one byte each: the mixer is certain that a space follows it."""
+
+    class OneByteWords:
+        def log_odds(self, run):
+            odds = mixer.log_odds(run)
+            size = np.add.reduceat(context_mixing.PATH_BITS[run.data], run.offsets[:-1])
+            place = np.arange(len(odds)) - np.repeat(np.cumsum(size) - size, size)
+            later = place >= np.repeat(context_mixing.PATH_BITS[run.data[run.offsets[:-1]]], size)
+            return np.where(later, 60, odds)
+
+    counts = np.random.default_rng(5).integers(0, 9, (context_mixing.PREDICTORS, 1 << 12, 2)).astype(np.int32)
+    mixer = context_mixing.context_mixer(counts, np.zeros(context_mixing.LESSONS))
+    words = [bytes([b]) + b" " * (b != 32) for b in range(256)]
+    run = TextRun(0, np.frombuffer(b"".join(words), np.uint8), np.cumsum([0] + [len(w) for w in words]))
+    times = np.where(np.arange(256) % 3, 0, np.arange(256) % 7)
+    following = following_words.FollowingWords(np.zeros(256, np.int64), following_words.first_letters(run), times, OneByteWords())
+    weights = np.full((2, following_words.GATES), 0.6)
+    weights[:, :2] = [[1], [0]]
+    probability = 10 ** following.log10_probability(weights)
+    assert len(probability) == 256 and probability.sum() == pytest.approx(1)
+
+
+def test_the_mixer_predicts_known_words_from_the_word_before():
+    """Exact counts of each bit after a word, against a plain count over made-up words that share beginnings."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aben", k=rng.randint(0, 10))) + " " for _ in range(400)]
+    before = np.array([rng.randrange(5) for _ in words])
+    times = np.array([rng.randrange(4) for _ in words])
+    run = TextRun(0, np.frombuffer("".join(words).encode(), np.uint8), np.cumsum([0] + [len(w) for w in words]))
+    mixer = context_mixing.context_mixer(np.zeros((context_mixing.PREDICTORS, 1 << 12, 2), np.int32), np.zeros(context_mixing.LESSONS))
+    following = following_words.FollowingWords(before, following_words.first_letters(run), times, mixer)
+    weights = np.stack([np.zeros(following_words.GATES), np.ones(following_words.GATES)])
+    scores = following.log10_probability(weights)[following.at]
+
+    def path(word):
+        steps = context_mixing.bit_steps(TextRun(0, np.frombuffer(word[:8].encode(), np.uint8), np.array([0, len(word[:8])])), 1 << 12)
+        return tuple(int(bit) for step in steps for bit in step.bit)
+
+    paths, seen = [path(word) for word in words], Counter()
+    for v, bits, n in zip(before, paths, times):
+        for k in range(len(bits) + 1):
+            seen[v, bits[:k]] += n
+    for v, bits, score in zip(before, paths, scores):
+        expected = 0
+        for k in range(len(bits)):
+            same, both = seen[v, bits[: k + 1]], seen[v, bits[:k]]
+            expected += math.log10((same + 0.3) / (both + 0.6))
+        assert score == pytest.approx(expected, rel=1e-4)
 
 
 def test_languages_are_told_apart(docs):
